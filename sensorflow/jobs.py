@@ -19,7 +19,7 @@ from sensorflow.operators import enrich as enrich_ops
 from sensorflow.operators.lookup import plan_lookup
 from sensorflow.operators.parse import parse_and_validate, parse_measurements as parse_op
 from sensorflow.operators.parse import validate_measurements as validate_op
-from sensorflow.operators.rebalance import rebalance
+from sensorflow.operators.rebalance import rebalance, spread_if_narrow
 from sensorflow.plans import classify as classify_plan
 from sensorflow.plans.exports import publish, read_published, run_export_roundtrip
 from sensorflow.plans.job import JobSettings
@@ -45,7 +45,9 @@ def table(tables_dir: str, name: str) -> str:
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, table(tables_dir, "sensor_topic"))
+    """The topic, spread over the cluster's cores when its files cannot be split enough."""
+    topic = read_topic(spark, table(tables_dir, "sensor_topic"))
+    return spread_if_narrow(topic, spark.sparkContext.defaultParallelism)
 
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +132,8 @@ def replay_from_offsets(spark: SparkSession, tables_dir: str, starting_offsets="
 
 def rebalance_topic(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
     """The topic records spread round-robin over ``n`` partitions (default: the cluster's parallelism)."""
-    return rebalance(_topic(spark, tables_dir), n or spark.sparkContext.defaultParallelism)
+    topic = read_topic(spark, table(tables_dir, "sensor_topic"))
+    return rebalance(topic, n or spark.sparkContext.defaultParallelism)
 
 
 def custom_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,6 +198,7 @@ def temperature_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the job over every landing line; return the emitted lines."""
     lines = read_landing_lines(spark, table(tables_dir, "landing_lines"))
+    lines = spread_if_narrow(lines, spark.sparkContext.defaultParallelism)
     output = run_landing_batch(spark, lines, _registry(spark, tables_dir), fresh_dir(spark, "landing_batch"))
     return output.read_results(spark)
 

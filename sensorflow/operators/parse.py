@@ -1,12 +1,16 @@
 """Parse message envelopes and label the records that must be refused.
 
 The JSON parse is the costliest expression of the job, so it is computed once per
-record into hidden columns, and everything else is read from the parsed value.
+record. A filter on a parsed column (say ``reject_reason IS NULL``) would
+otherwise be pushed below the projection by the optimizer, with the parse copied
+into the filter once per reference. The derived columns are therefore emitted
+through ``inline(array(struct(...)))``: predicates on generator output are not
+pushed below the generator, so every later filter reads the computed values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions import measure as M
@@ -20,7 +24,7 @@ def _with_envelope(records: DataFrame, payload_col: str) -> DataFrame:
     return parsed.withColumn(_ENV, M.envelope(F.col(_DOC)))
 
 
-def _fields(env_col: str = _ENV) -> list:
+def _fields(env_col: str = _ENV) -> list[Column]:
     env = F.col(env_col)
     return [
         M.json_string(env[M.ID_FIELD]).alias("sensor_id"),
@@ -29,25 +33,29 @@ def _fields(env_col: str = _ENV) -> list:
     ]
 
 
+def _reason(payload_col: str) -> Column:
+    return M.structural_reason(F.col(payload_col), F.col(_DOC), F.col(_ENV)).alias("reject_reason")
+
+
+def computed_once(df: DataFrame, keep: list[str], derived: list[Column]) -> DataFrame:
+    """``keep`` columns plus ``derived`` ones, each derived expression evaluated once per row."""
+    return df.select(*keep, F.inline(F.array(F.struct(*derived))))
+
+
 def parse_measurements(records: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``sensor_id``, ``ts_raw`` and ``value_raw``, the string members of ``mesure``.
 
     Each is NULL when the payload is not strict JSON, has no ``mesure`` object, or
     the member is absent or not a JSON string. Other members are ignored.
     """
-    staged = _with_envelope(records, payload_col)
-    return staged.select(*records.columns, *_fields())
+    return computed_once(_with_envelope(records, payload_col), records.columns, _fields())
 
 
 def validate_measurements(records: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``reject_reason``: the first structural or numeric reason, or NULL."""
-    staged = _with_envelope(records, payload_col)
-    reason = M.structural_reason(F.col(payload_col), F.col(_DOC), F.col(_ENV))
-    return staged.select(*records.columns, reason.alias("reject_reason"))
+    return computed_once(_with_envelope(records, payload_col), records.columns, [_reason(payload_col)])
 
 
 def parse_and_validate(records: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Both of the above from a single parse: the three texts and ``reject_reason``."""
-    staged = _with_envelope(records, payload_col)
-    reason = M.structural_reason(F.col(payload_col), F.col(_DOC), F.col(_ENV))
-    return staged.select(*records.columns, *_fields(), reason.alias("reject_reason"))
+    return computed_once(_with_envelope(records, payload_col), records.columns, [*_fields(), _reason(payload_col)])

@@ -19,3 +19,19 @@ def rebalance(records: DataFrame, n: int) -> DataFrame:
     if int(n) < 1:
         raise ValueError("n must be a positive number of partitions")
     return records.repartition(int(n))
+
+
+def spread_if_narrow(records: DataFrame, min_partitions: int) -> DataFrame:
+    """Rebalance only when the input gives fewer partitions than ``min_partitions``.
+
+    A scan of many well-split files already feeds every core and is left alone,
+    with no shuffle. A source that cannot be split (one large row group, a single
+    Kafka partition) would run its per-record stages in a handful of tasks; it is
+    spread round-robin first. Streaming inputs are left alone: their batches are
+    spread inside ``foreachBatch``.
+    """
+    if records.isStreaming or int(min_partitions) <= 1:
+        return records
+    if records.rdd.getNumPartitions() >= int(min_partitions):
+        return records
+    return rebalance(records, int(min_partitions))

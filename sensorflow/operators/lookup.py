@@ -6,8 +6,14 @@ the bytes of its columns. A dimension above the limit is joined by a shuffle on
 the key instead. Record keys are skewed (one sensor can send a third of all
 readings, and every invalid record has a NULL key), so in that case the heavy keys
 are split: each heavy key is spread over several salt buckets on the record side
-and its single dimension row is copied into each bucket. Heavy keys are found
-with an exact count per key, partially aggregated before the shuffle.
+and its single dimension row is copied into each bucket. NULL keys match nothing
+and are spread the same way.
+
+Heavy keys are counted on a cheap stand-in for the record keys, such as the
+producer key column of a topic, which needs no parsing; the count is partially
+aggregated before its shuffle. The choice of heavy keys only decides how rows
+are spread, never which rows match, so an approximate stand-in keeps results
+exact. Keys it misses are left to adaptive execution's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -41,30 +47,40 @@ def measured_bytes(dim: DataFrame) -> int:
     return int(row["bytes"] or 0)
 
 
-def plan_lookup(dim: DataFrame, broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> JoinPlan:
-    """Measure the dimension and choose broadcast or shuffle."""
+def plan_lookup(
+    dim: DataFrame,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
+    key_counts_from: DataFrame | None = None,
+    key: str = "sensor_id",
+    tasks: int | None = None,
+) -> JoinPlan:
+    """Measure the dimension and choose broadcast or shuffle.
+
+    For a shuffle, ``key_counts_from`` (a DataFrame with a ``key`` column standing
+    in for the record keys) gives the heavy keys to split over ``tasks`` tasks.
+    """
     size = measured_bytes(dim)
-    return JoinPlan(broadcast=size <= broadcast_limit_bytes, dim_bytes=size)
+    if size <= broadcast_limit_bytes:
+        return JoinPlan(broadcast=True, dim_bytes=size)
+    hot = None
+    if key_counts_from is not None:
+        tasks = tasks or int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = heavy_keys(key_counts_from, key, tasks)
+    return JoinPlan(broadcast=False, dim_bytes=size, hot_buckets=hot)
 
 
-def heavy_keys(
-    facts: DataFrame, key: str, target_rows_per_task: int, min_rows: int = 1
-) -> dict[str, int]:
-    """Keys with more rows than one task should take, with the bucket count each needs.
+def heavy_keys(facts: DataFrame, key: str, tasks: int) -> dict[str, int]:
+    """Keys holding more than one task's share of rows, with the buckets each needs.
 
-    At most total_rows / target_rows_per_task keys qualify, so the result is
-    bounded by the planned number of tasks, not by the data.
+    A task's share is total_rows / tasks. At most ``tasks`` keys can exceed it, so
+    the result collected to the driver is bounded by the task count, not by the
+    data.
     """
-    counts = (
-        facts.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > F.lit(max(target_rows_per_task, min_rows)))
-    )
-    return {
-        r[key]: int(math.ceil(r["n"] / target_rows_per_task))
-        for r in counts.collect()
-    }
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = facts.count()
+    share = max(1, total // max(1, int(tasks)))
+    heavy = counts.where(F.col("n") > F.lit(share)).collect()
+    return {r[key]: int(math.ceil(r["n"] / share)) for r in heavy}
 
 
 def _salt(seed_cols: list[str], buckets: Column) -> Column:
@@ -94,17 +110,12 @@ def lookup_join(
     if not salt_by:
         return facts.join(dim, on=key, how=how)
     # Buckets per record: heavy keys and NULL keys are spread, every other key stays whole.
-    bucket_count = F.lit(1)
-    if hot:
-        mapping = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
-        bucket_count = F.coalesce(mapping[F.col(key)], F.lit(1))
-    bucket_count = F.when(F.col(key).isNull(), F.lit(null_key_buckets)).otherwise(bucket_count)
-    salted = facts.withColumn("__salt", _salt(salt_by, bucket_count))
-    dim_side = dim.withColumn("__salt", F.lit(0))
+    buckets = F.lit(1)
     if hot:
-        hot_rows = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
-        dim_side = dim.withColumn(
-            "__salt",
-            F.explode(F.sequence(F.lit(0), F.coalesce(hot_rows[F.col(key)], F.lit(1)) - F.lit(1))),
-        )
+        per_key = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
+        buckets = F.coalesce(per_key[F.col(key)], F.lit(1))
+    record_buckets = F.when(F.col(key).isNull(), F.lit(null_key_buckets)).otherwise(buckets)
+    salted = facts.withColumn("__salt", _salt(salt_by, record_buckets))
+    # Each dimension row is copied once per bucket of its key.
+    dim_side = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), buckets - F.lit(1))))
     return salted.join(dim_side, on=[key, "__salt"], how=how).drop("__salt")

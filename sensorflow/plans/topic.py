@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from sensorflow.functions.text import decode_utf8
 from sensorflow.operators.decode import decode_payload
 from sensorflow.operators.lookup import DEFAULT_BROADCAST_BYTES, plan_lookup
 from sensorflow.plans.job import JobOutput, JobSettings, process_batch
@@ -21,6 +22,15 @@ def topic_records(topic: DataFrame) -> DataFrame:
     return decode_payload(topic.select(*TOPIC_ID, "value")).select(*TOPIC_ID, "payload")
 
 
+def producer_keys(topic: DataFrame) -> DataFrame:
+    """The producers' record keys as sensor ids: a cheap stand-in for the parsed ids.
+
+    Only the key column is read, so counting it costs a fraction of parsing. It is
+    used to find heavy sensors when the registry is too large to broadcast.
+    """
+    return topic.select(decode_utf8(F.col("key")).alias("sensor_id"))
+
+
 def topic_output(root: str) -> JobOutput:
     """The output folders of a topic job rooted at ``root``."""
     return JobOutput(root, TOPIC_ID_SCHEMA)
@@ -40,7 +50,7 @@ def run_topic_batch(
     record is read.
     """
     checked = check_registry(registry)
-    plan = plan_lookup(checked, broadcast_limit_bytes)
+    plan = plan_lookup(checked, broadcast_limit_bytes, key_counts_from=producer_keys(topic))
     output = topic_output(root)
     process_batch(topic_records(topic), checked, plan, output, 0, settings)
     return output

@@ -150,3 +150,20 @@ def test_strip_line_ending(spark):
     df = spark.createDataFrame(rows, "line string, n long")
     got = [r[0] for r in df.select(strip_line_ending(F.col("line"), F.col("n") == 1)).collect()]
     assert got == ["{}", "﻿{}", "x\r", "", ""]
+
+
+def test_filter_enabled_modes(spark):
+    from sensorflow.operators.enrich import enrich_sensors
+    from sensorflow.operators.outcome import filter_enabled, with_outcome
+    from sensorflow.operators.parse import parse_and_validate
+    from sensorflow.plans.topic import topic_records
+
+    reg = registry(spark)
+    good = [MESSAGE_CASES[0][0], MESSAGE_CASES[6][0]]
+    staged = with_outcome(enrich_sensors(parse_and_validate(topic_records(topic(spark, good))), reg))
+    assert [r["offset"] for r in filter_enabled(staged).collect()] == [0]
+    assert [r["offset"] for r in filter_enabled(staged, on_error="fail").collect()] == [0]
+    bad = with_outcome(enrich_sensors(parse_and_validate(topic_records(topic(spark, [MESSAGE_CASES[7][0]]))), reg))
+    assert filter_enabled(bad).count() == 0
+    with pytest.raises(Exception, match="unknown_sensor"):
+        filter_enabled(bad, on_error="fail").collect()

@@ -221,7 +221,9 @@ def test_landing_stream_equals_batch_and_restarts(spark, tables, scratch):
     assert run() == batch
 
 
-def test_landing_batch_matches_reference(spark, tables):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_landing_batch_matches_reference(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     registry = {r["sensor_id"]: (r["sensor_name"], r["enabled"]) for r in pq.read_table(f"{tables}/sensor_registry.parquet").to_pylist()}
     want = {}
     for r in pq.read_table(f"{tables}/landing_lines.parquet").to_pylist():

@@ -77,19 +77,22 @@ def is_java_float(text: Column) -> Column:
     return F.coalesce(text.rlike(JAVA_FLOAT_LITERAL), F.lit(False))
 
 
-def structural_reason(payload: Column, doc: Column, env: Column) -> Column:
+def structural_reason(
+    payload: Column, doc: Column, env: Column, sensor_id: Column, ts_raw: Column, kelvin_value: Column
+) -> Column:
     """First structural or numeric reject reason of a message, or NULL when it is valid.
 
-    ``doc`` is the parsed payload and ``env`` the envelope struct taken from it.
-    Registry membership is not tested here.
+    ``doc`` is the parsed payload, ``env`` the envelope struct taken from it,
+    ``sensor_id`` and ``ts_raw`` the ``json_string`` texts of two members, and
+    ``kelvin_value`` the ``kelvin`` of the third (NULL when it is absent, not a
+    string or not a Java float literal). Registry membership is not tested here.
     """
-    fields = [env[ID_FIELD], env[TIMESTAMP_FIELD], env[VALUE_FIELD]]
-    all_strings = is_json_string(fields[0]) & is_json_string(fields[1]) & is_json_string(fields[2])
+    value_is_string = is_json_string(env[VALUE_FIELD])
     return (
         F.when(payload.isNull() | (payload == F.lit("")) | doc.isNull(), F.lit(INVALID_JSON))
         .when(env.isNull(), F.lit(MISSING_ENVELOPE))
-        .when(~all_strings, F.lit(BAD_FIELD))
-        .when(~is_java_float(F.try_variant_get(fields[2], "$", "string")), F.lit(BAD_NUMBER))
+        .when(sensor_id.isNull() | ts_raw.isNull() | ~value_is_string, F.lit(BAD_FIELD))
+        .when(kelvin_value.isNull(), F.lit(BAD_NUMBER))
     )
 
 

@@ -17,24 +17,36 @@ from sensorflow.functions import measure as M
 
 _DOC = "__doc"
 _ENV = "__env"
+_ID = "__id"
+_TS = "__ts"
+_VALUE = "__value"
+_KELVIN = "__kelvin"
 
 
-def _with_envelope(records: DataFrame, payload_col: str) -> DataFrame:
+def _staged(records: DataFrame, payload_col: str) -> DataFrame:
+    """Hidden columns, each computed once: parsed document, envelope, member texts, Kelvin."""
     parsed = records.withColumn(_DOC, M.parse_json(F.col(payload_col)))
-    return parsed.withColumn(_ENV, M.envelope(F.col(_DOC)))
+    with_env = parsed.withColumn(_ENV, M.envelope(F.col(_DOC)))
+    env = F.col(_ENV)
+    texts = with_env.withColumns(
+        {
+            _ID: M.json_string(env[M.ID_FIELD]),
+            _TS: M.json_string(env[M.TIMESTAMP_FIELD]),
+            _VALUE: M.json_string(env[M.VALUE_FIELD]),
+        }
+    )
+    return texts.withColumn(_KELVIN, M.kelvin(F.col(_VALUE)))
 
 
-def _fields(env_col: str = _ENV) -> list[Column]:
-    env = F.col(env_col)
-    return [
-        M.json_string(env[M.ID_FIELD]).alias("sensor_id"),
-        M.json_string(env[M.TIMESTAMP_FIELD]).alias("ts_raw"),
-        M.json_string(env[M.VALUE_FIELD]).alias("value_raw"),
-    ]
+def _fields() -> list[Column]:
+    return [F.col(_ID).alias("sensor_id"), F.col(_TS).alias("ts_raw"), F.col(_VALUE).alias("value_raw")]
 
 
 def _reason(payload_col: str) -> Column:
-    return M.structural_reason(F.col(payload_col), F.col(_DOC), F.col(_ENV)).alias("reject_reason")
+    reason = M.structural_reason(
+        F.col(payload_col), F.col(_DOC), F.col(_ENV), F.col(_ID), F.col(_TS), F.col(_KELVIN)
+    )
+    return reason.alias("reject_reason")
 
 
 def computed_once(df: DataFrame, keep: list[str], derived: list[Column]) -> DataFrame:
@@ -48,14 +60,21 @@ def parse_measurements(records: DataFrame, payload_col: str = "payload") -> Data
     Each is NULL when the payload is not strict JSON, has no ``mesure`` object, or
     the member is absent or not a JSON string. Other members are ignored.
     """
-    return computed_once(_with_envelope(records, payload_col), records.columns, _fields())
+    return computed_once(_staged(records, payload_col), records.columns, _fields())
 
 
 def validate_measurements(records: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``reject_reason``: the first structural or numeric reason, or NULL."""
-    return computed_once(_with_envelope(records, payload_col), records.columns, [_reason(payload_col)])
+    return computed_once(_staged(records, payload_col), records.columns, [_reason(payload_col)])
 
 
-def parse_and_validate(records: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Both of the above from a single parse: the three texts and ``reject_reason``."""
-    return computed_once(_with_envelope(records, payload_col), records.columns, [*_fields(), _reason(payload_col)])
+def parse_and_validate(records: DataFrame, payload_col: str = "payload", with_kelvin: bool = False) -> DataFrame:
+    """Both of the above from a single parse: the three texts and ``reject_reason``.
+
+    With ``with_kelvin`` the value read as a 32-bit float is kept too, as ``kelvin``,
+    so the conversion does not read the text a second time.
+    """
+    derived = [*_fields(), _reason(payload_col)]
+    if with_kelvin:
+        derived.append(F.col(_KELVIN).alias("kelvin"))
+    return computed_once(_staged(records, payload_col), records.columns, derived)

@@ -37,14 +37,14 @@ def classify(
     dropped. Validation runs for every record, before the enabled flag is looked at.
     """
     base = records.select(*id_cols, F.col(payload_col).alias("payload"))
-    parsed = parse_and_validate(base)
+    parsed = parse_and_validate(base, with_kelvin=True)
     valid = F.col("reject_reason").isNull()
     # Invalid records take no part in the lookup: their key is set to NULL.
     keyed = parsed.withColumn("sensor_id", F.when(valid, F.col("sensor_id")))
     enriched = enrich_sensors(keyed, registry, plan, salt_by=list(id_cols))
     typed = with_outcome(enriched)
     emitted = F.col("outcome") == F.lit(M.EMIT)
-    celsius = M.kelvin_to_celsius(M.kelvin(F.col("value_raw")))
+    celsius = M.kelvin_to_celsius(F.col("kelvin"))
     return typed.select(
         *id_cols,
         F.when(~emitted & (F.col("outcome") != F.lit(M.DISABLED)), F.col("payload")).alias("payload"),

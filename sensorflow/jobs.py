@@ -9,6 +9,8 @@ their result sink.
 
 from __future__ import annotations
 
+import logging
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ from sensorflow.streaming.runner import run_to_end
 from sensorflow.streaming.topic import start_replay, start_topic_stream
 
 
+LOG = logging.getLogger("sensorflow")
+
 # File name of the topic dump inside the tables folder.
 TOPIC_FILE = "sensor_topic.parquet"
 
@@ -207,6 +211,7 @@ def publish_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish complete export rows as JSON messages to a topic-shaped folder; read the messages back."""
     root = fresh_dir(spark, "publish_measurements")
     published = publish(read_exports(spark, table(tables_dir, "reading_exports")), f"{root}/topic", f"{root}/refused")
+    LOG.info("published to %s; %d export rows refused for NULL fields (see %s)", published["topic_dir"], published["refused"], published["refused_dir"])
     return read_published(spark, published["topic_dir"]).select("reading_id", "key", "value", "topic")
 
 

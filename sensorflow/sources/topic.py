@@ -70,6 +70,7 @@ def read_kafka(
     starting_offsets: str | Mapping[int, int] = "earliest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    include_headers: bool = False,
 ) -> DataFrame:
     """Subscribe to a Kafka topic (needs the spark-sql-kafka connector on the classpath).
 
@@ -87,6 +88,8 @@ def read_kafka(
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     if min_partitions:
         reader = reader.option("minPartitions", int(min_partitions))
+    if include_headers:
+        reader = reader.option("includeHeaders", "true")
     return reader.load()
 
 

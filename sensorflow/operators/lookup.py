@@ -19,8 +19,9 @@ exact. Keys it misses are left to adaptive execution's skew-join splitting.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ class JoinPlan:
     broadcast: bool
     dim_bytes: int
     hot_buckets: dict | None = None
+    prepared_dim: DataFrame | None = None
 
 
 def measured_bytes(dim: DataFrame) -> int:
@@ -83,6 +85,30 @@ def heavy_keys(facts: DataFrame, key: str, tasks: int) -> dict[str, int]:
     return {r[key]: int(math.ceil(r["n"] / share)) for r in heavy}
 
 
+def _salted_dim(dim: DataFrame, key: str, hot: dict) -> tuple[DataFrame, Column]:
+    """The dimension with each row copied once per bucket of its key, and the bucket-count column."""
+    buckets = F.lit(1)
+    if hot:
+        per_key = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
+        buckets = F.coalesce(per_key[F.col(key)], F.lit(1))
+    return dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), buckets - F.lit(1)))), buckets
+
+
+def prepare_lookup(dim: DataFrame, key: str, plan: JoinPlan) -> JoinPlan:
+    """For a shuffled lookup used many times (every micro-batch of a stream), partition the
+    salted dimension by the join keys once and keep it, so each batch shuffles only its records.
+
+    The number of partitions is the session's shuffle partition count, which is what the
+    join's record side is shuffled into, so the kept side needs no further exchange.
+    """
+    if plan.broadcast:
+        return plan
+    parts = int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted, _ = _salted_dim(dim, key, plan.hot_buckets or {})
+    kept = salted.repartition(parts, key, "__salt").persist(StorageLevel.MEMORY_AND_DISK)
+    return replace(plan, prepared_dim=kept)
+
+
 def _salt(seed_cols: list[str], buckets: Column) -> Column:
     """Deterministic bucket in [0, buckets) from record identity, stable across retries."""
     return F.pmod(F.xxhash64(*seed_cols), buckets.cast("long")).cast("int")
@@ -110,12 +136,9 @@ def lookup_join(
     if not salt_by:
         return facts.join(dim, on=key, how=how)
     # Buckets per record: heavy keys and NULL keys are spread, every other key stays whole.
-    buckets = F.lit(1)
-    if hot:
-        per_key = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
-        buckets = F.coalesce(per_key[F.col(key)], F.lit(1))
+    dim_side, buckets = _salted_dim(dim, key, hot)
+    if plan.prepared_dim is not None:
+        dim_side = plan.prepared_dim.select(*dim.columns, "__salt")
     record_buckets = F.when(F.col(key).isNull(), F.lit(null_key_buckets)).otherwise(buckets)
     salted = facts.withColumn("__salt", _salt(salt_by, record_buckets))
-    # Each dimension row is copied once per bucket of its key.
-    dim_side = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), buckets - F.lit(1))))
     return salted.join(dim_side, on=[key, "__salt"], how=how).drop("__salt")

@@ -78,3 +78,41 @@ def test_topic_job_with_shuffle_join_matches(spark, data_root, scratch):
     assert Counter(tuple(r) for r in output.read_quarantine(spark).collect()) == Counter(
         tuple(r) for r in jobs.quarantine_messages(spark, tables).collect()
     )
+
+
+def test_stream_with_shuffled_registry_matches(spark, data_root, scratch):
+    from sensorflow.sources.topic import read_topic_stream
+    from sensorflow.streaming.runner import run_to_end
+    from sensorflow.streaming.topic import start_topic_stream
+
+    tables = f"{data_root}/odd"
+    query, output = start_topic_stream(
+        read_topic_stream(spark, tables, file_glob="sensor_topic.parquet"),
+        read_registry(spark, f"{tables}/sensor_registry.parquet"),
+        f"{scratch}/sink",
+        f"{scratch}/checkpoint",
+        available_now=True,
+        broadcast_limit_bytes=0,
+    )
+    run_to_end(query)
+    got = Counter(tuple(r) for r in output.read_results(spark).collect())
+    assert got == Counter(tuple(r) for r in jobs.temperature_batch(spark, tables).collect())
+
+
+def test_prepared_side_is_not_shuffled_again(spark, skewed):
+    from sensorflow.operators.lookup import prepare_lookup
+
+    facts, dim = skewed
+    plan = prepare_lookup(dim, "sensor_id", plan_lookup(dim, broadcast_limit_bytes=0))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_join(facts, dim, "sensor_id", plan, how="left", salt_by=["partition", "offset"])
+        text = joined._jdf.queryExecution().executedPlan().toString()
+        rows = Counter(tuple(r) for r in joined.select(sorted(joined.columns)).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Only the record side is shuffled for the join; the kept side was partitioned once.
+    assert text.count("ENSURE_REQUIREMENTS") == 1
+    assert "InMemoryTableScan" in text
+    broadcast = lookup_join(facts, dim, "sensor_id", plan_lookup(dim), how="left", salt_by=["partition", "offset"])
+    assert rows == Counter(tuple(r) for r in broadcast.select(sorted(broadcast.columns)).collect())

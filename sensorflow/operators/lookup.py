@@ -95,11 +95,11 @@ def _salted_dim(dim: DataFrame, key: str, hot: dict) -> tuple[DataFrame, Column]
 
 
 def prepare_lookup(dim: DataFrame, key: str, plan: JoinPlan) -> JoinPlan:
-    """For a shuffled lookup used many times (every micro-batch of a stream), partition the
-    salted dimension by the join keys once and keep it, so each batch shuffles only its records.
+    """For a shuffled lookup used many times (every micro-batch of a stream), salt the
+    dimension and hash-partition it by the join keys once, and keep it.
 
-    The number of partitions is the session's shuffle partition count, which is what the
-    join's record side is shuffled into, so the kept side needs no further exchange.
+    Each batch then reads the kept copy instead of re-reading and re-salting the
+    registry. The kept copy is recomputed from its source if an executor is lost.
     """
     if plan.broadcast:
         return plan

@@ -241,3 +241,31 @@ def test_landing_batch_matches_reference(spark, data_root, scale):
         j = want[(r["file_path"], r["line_no"])]
         assert (r["sensor_id"], r["ts_raw"], r["sensor_name"], r["enabled"]) == (j.sensor_id, j.ts_raw, j.sensor_name, True)
         assert R.same_float(r["celsius"], j.celsius)
+
+
+def test_landing_files_with_bad_bytes_bom_and_crlf(spark, scratch):
+    from sensorflow.plans.landing import landing_output
+    from sensorflow.sources.registry import registry_from_rows
+
+    folder = f"{scratch}/landing/gw-1"
+    os.makedirs(folder)
+    # Made-up gateway file: a BOM, CRLF endings, a blank line, a comment, bad bytes in one value.
+    content = (
+        "﻿"
+        '{"mesure":{"id":"a","timestamp":"1","value":"261"}}\r\n'
+        "\r\n"
+        "# exported by gateway 1\r\n"
+        '{"mesure":{"id":"a","timestamp":"2","value":"2\udcff61"}}\r\n'
+        '{"mesure":{"id":"b","timestamp":"3","value":"300"}}'
+    )
+    with open(f"{folder}/f.jsonl", "wb") as out:
+        out.write(content.encode("utf-8", "surrogateescape"))
+    registry = registry_from_rows(spark, [("a", "A", True), ("b", None, True)])
+    query, output = start_landing_stream(spark, f"{scratch}/landing", registry, f"{scratch}/sink", f"{scratch}/ck", available_now=True)
+    run_to_end(query)
+    results = sorted((r["line_no"], r["line"]) for r in output.read_results(spark).collect())
+    assert results == [(1, "A ; 1 ; -12.149994"), (5, "null ; 3 ; 26.850006")]
+    reasons = sorted((r["line_no"], r["reject_reason"]) for r in output.read_quarantine(spark).collect())
+    assert reasons == [(3, "invalid_json"), (4, "bad_number")]
+    payload = [r["payload"] for r in output.read_quarantine(spark).collect() if r["line_no"] == 4][0]
+    assert "�" in payload

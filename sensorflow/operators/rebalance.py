@@ -21,17 +21,18 @@ def rebalance(records: DataFrame, n: int) -> DataFrame:
     return records.repartition(int(n))
 
 
-def spread_if_narrow(records: DataFrame, min_partitions: int) -> DataFrame:
-    """Rebalance only when the input gives fewer partitions than ``min_partitions``.
+def spread_if_narrow(records: DataFrame, cores: int) -> DataFrame:
+    """Rebalance over ``cores`` partitions only when the input gives at most half as many.
 
-    A scan of many well-split files already feeds every core and is left alone,
-    with no shuffle. A source that cannot be split (one large row group, a single
-    Kafka partition) would run its per-record stages in a handful of tasks; it is
+    A scan of well-split files already keeps most cores busy and is left alone,
+    with no shuffle: moving every byte to gain a few idle cores costs more than it
+    saves. A source that cannot be split (one large row group, a single Kafka
+    partition) would run its per-record stages in a handful of tasks; it is
     spread round-robin first. Streaming inputs are left alone: their batches are
     spread inside ``foreachBatch``.
     """
-    if records.isStreaming or int(min_partitions) <= 1:
+    if records.isStreaming or int(cores) <= 1:
         return records
-    if records.rdd.getNumPartitions() >= int(min_partitions):
+    if records.rdd.getNumPartitions() * 2 > int(cores):
         return records
-    return rebalance(records, int(min_partitions))
+    return rebalance(records, int(cores))

@@ -31,9 +31,10 @@ def test_rebalance_keeps_rows_and_evens_partitions(spark, data_root):
 
 def test_spread_leaves_wide_inputs_alone(spark):
     wide = spark.range(0, 1000, numPartitions=8)
-    assert spread_if_narrow(wide, 4) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread_if_narrow(narrow, 4).rdd.getNumPartitions() == 4
+    assert spread_if_narrow(wide, 8) is wide
+    assert spread_if_narrow(wide, 12) is wide
+    narrow = spark.range(0, 1000, numPartitions=2)
+    assert spread_if_narrow(narrow, 8).rdd.getNumPartitions() == 8
 
 
 def test_results_same_after_rebalance(spark, data_root, scratch):

@@ -139,3 +139,19 @@ def test_custom_stage(spark, case):
         c = emitted[(r["partition"], r["offset"])].celsius
         band = "cold" if c < 18 else ("comfortable" if c < 24 else "warm")
         assert r["band"] == band
+
+
+def test_strict_agrees_on_emitted_records(spark, data_root, scratch):
+    from sensorflow.plans.job import JobSettings
+    from sensorflow.plans.topic import run_topic_batch
+    from sensorflow.sources.registry import read_registry
+    from sensorflow.sources.topic import read_topic
+
+    tables = f"{data_root}/odd"
+    batch = jobs.temperature_batch(spark, tables)
+    emitted_ids = batch.select("partition", "offset").distinct()
+    clean = read_topic(spark, f"{tables}/sensor_topic.parquet").join(emitted_ids, ["partition", "offset"], "left_semi")
+    registry = read_registry(spark, f"{tables}/sensor_registry.parquet")
+    output = run_topic_batch(spark, clean, registry, scratch, JobSettings(on_error="fail"))
+    assert Counter(tuple(r) for r in output.read_results(spark).collect()) == Counter(tuple(r) for r in batch.collect())
+    assert output.read_audit(spark).count() == clean.count()

@@ -75,7 +75,8 @@ def read_kafka(
     """Subscribe to a Kafka topic (needs the spark-sql-kafka connector on the classpath).
 
     ``min_partitions`` splits large Kafka partitions into several Spark tasks without
-    a shuffle, which is how a hot partition is spread over the cluster.
+    a shuffle, which is how a hot partition is spread over the cluster. Per-partition
+    ``starting_offsets`` must name every partition of the topic; -2 means earliest.
     """
     reader = spark.readStream if stream else spark.read
     reader = (

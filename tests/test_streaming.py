@@ -244,7 +244,6 @@ def test_landing_batch_matches_reference(spark, data_root, scale):
 
 
 def test_landing_files_with_bad_bytes_bom_and_crlf(spark, scratch):
-    from sensorflow.plans.landing import landing_output
     from sensorflow.sources.registry import registry_from_rows
 
     folder = f"{scratch}/landing/gw-1"

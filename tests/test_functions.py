@@ -167,3 +167,27 @@ def test_filter_enabled_modes(spark):
     assert filter_enabled(bad).count() == 0
     with pytest.raises(Exception, match="unknown_sensor"):
         filter_enabled(bad, on_error="fail").collect()
+
+
+def test_repeated_message_gives_repeated_lines(spark, scratch):
+    from sensorflow.plans.topic import run_topic_batch
+
+    message = '{ "mesure":{"id": "1/3/25","timestamp": "111111111","value": "261"} }'
+    output = run_topic_batch(spark, topic(spark, [message] * 100), registry(spark), scratch)
+    lines = [r["line"] for r in output.read_results(spark).collect()]
+    assert lines == ["Température 1er ; 111111111 ; -12.149994"] * 100
+    assert output.read_log(spark).collect()[0]["log_line"] == "LOG: Température 1er ; 111111111 ; -12.149994"
+
+
+def test_console_stream_runs(spark, data_root, scratch):
+    from sensorflow.sinks.files import start_console
+    from sensorflow.sources.topic import read_topic_stream
+    from sensorflow.streaming.runner import run_to_end
+
+    tables = f"{data_root}/sf0.001"
+    lines = read_topic_stream(spark, tables, file_glob="sensor_topic.parquet").select(
+        decode_utf8(F.col("value")).alias("payload")
+    )
+    query = start_console(lines, 10, checkpoint=f"{scratch}/ck", available_now=True)
+    run_to_end(query)
+    assert query.lastProgress["numInputRows"] > 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions import measure as M
 from sensorflow.functions.text import decode_utf8, strip_line_ending
-from tests import reference as R
+from tests import rules as R
 from tests.helpers import registry, topic
 
 # Kelvin text -> Celsius as Java prints a float.
@@ -117,7 +117,7 @@ def test_message_outcomes(judged):
         assert judged[i]["outcome"] == expected, payload
 
 
-def test_message_outcomes_match_reference(judged, spark):
+def test_message_outcomes_match_rules(judged, spark):
     reg = {k: (n, e) for k, n, e in [("1/3/25", "Température 1er", True), ("2/3/25", "Température 2ème", True), ("3/3/25", "Température 3ème", False)]}
     for i, (payload, _) in enumerate(MESSAGE_CASES):
         assert judged[i]["outcome"] == R.judge(payload, reg).outcome, payload

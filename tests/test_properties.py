@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions import measure as M
 from sensorflow.operators.parse import parse_and_validate
-from tests import reference as R
+from tests import rules as R
 
 TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=40)
 

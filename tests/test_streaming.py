@@ -14,7 +14,7 @@ from sensorflow.sources.topic import read_topic_stream
 from sensorflow.streaming.landing import start_landing_stream
 from sensorflow.streaming.runner import run_to_end, start_job_stream
 from sensorflow.streaming.topic import start_replay, start_topic_stream
-from tests import reference as R
+from tests import rules as R
 
 
 def _rows(df):
@@ -222,7 +222,7 @@ def test_landing_stream_equals_batch_and_restarts(spark, tables, scratch):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_landing_batch_matches_reference(spark, data_root, scale):
+def test_landing_batch_matches_rules(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
     registry = {r["sensor_id"]: (r["sensor_name"], r["enabled"]) for r in pq.read_table(f"{tables}/sensor_registry.parquet").to_pylist()}
     want = {}

@@ -1,4 +1,4 @@
-"""The topic jobs over the shared tables, compared with the plain-Python reference."""
+"""The topic jobs over the shared tables, compared with the plain-Python statement of the rules."""
 
 from collections import Counter
 
@@ -7,7 +7,7 @@ import pytest
 
 from sensorflow import jobs
 from sensorflow.plans.job import RejectedRecordError
-from tests import reference as R
+from tests import rules as R
 
 SCALES = ["sf0.001", "odd"]
 

@@ -31,7 +31,7 @@ def classify(
     id_cols: list[str],
     payload_col: str = "payload",
 ) -> DataFrame:
-    """Add the envelope texts, Celsius, registry data, ``line``, ``reject_reason`` and ``outcome``.
+    """Add the id and timestamp texts, Celsius, registry data, ``line``, ``reject_reason`` and ``outcome``.
 
     ``records`` holds the identity columns and the payload text; other columns are
     dropped. Validation runs for every record, before the enabled flag is looked at.
@@ -50,7 +50,6 @@ def classify(
         F.when(~emitted & (F.col("outcome") != F.lit(M.DISABLED)), F.col("payload")).alias("payload"),
         "sensor_id",
         "ts_raw",
-        "value_raw",
         F.when(F.col("outcome").isin(M.EMIT, M.DISABLED), celsius).alias("celsius"),
         "sensor_name",
         "enabled",

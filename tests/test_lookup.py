@@ -112,3 +112,24 @@ def test_prepared_side_gives_the_same_rows(spark, skewed):
         assert Counter(tuple(r) for r in joined.select(sorted(joined.columns)).collect()) == Counter(
             tuple(r) for r in broadcast.select(sorted(broadcast.columns)).collect()
         )
+
+
+def test_prepared_side_is_not_shuffled_again(spark, skewed):
+    """With broadcasts off, only the record side is exchanged; the kept dimension keeps its partitioning."""
+    from sensorflow.operators.lookup import prepare_lookup
+
+    facts, dim = skewed
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = plan_lookup(dim, broadcast_limit_bytes=0, key_counts_from=facts, tasks=8)
+        plan = prepare_lookup(dim, "sensor_id", large)
+        joined = lookup_join(facts, dim, "sensor_id", plan, salt_by=["partition", "offset"])
+        joined.collect()
+        final = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        plan.prepared_dim.unpersist()
+    assert "SortMergeJoin" in final
+    assert final.count("ENSURE_REQUIREMENTS") == 1
+    assert "TableCacheQueryStage" in final

@@ -23,6 +23,9 @@ ARROW_TYPES = {
     "array<bigint>": pa.list_(pa.int64()),
     "array<double>": pa.list_(pa.float64()),
     "array<string>": pa.list_(pa.string()),
+    "array<struct<item:string,start:int,length:int>>": pa.list_(
+        pa.struct([("item", pa.string()), ("start", pa.int32()), ("length", pa.int32())])
+    ),
 }
 
 

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 from sensorflow.llm.batches import map_texts
-from sensorflow.llm.tokens import WordEncoder
+from sensorflow.llm.tokens import WordEncoder, library_ids
 
 MARKER = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
@@ -77,8 +77,9 @@ def same_ids(words: list[str], ids: list[list[int]], processor: SentencePiecePro
 
 
 @cache
-def piece_encoder(model: bytes) -> tuple[WordEncoder, Callable[[str], list[str]]]:
-    """An encoder that compares its ids with the SentencePiece library's, and how it cuts texts."""
+def piece_encoder(model: bytes) -> tuple[Tokenizer, WordEncoder, Callable[[str], list[str]]]:
+    """The tokenizer, an encoder that compares its ids with SentencePiece's, and how it cuts texts."""
+    tokenizer = rebuild(model)
     processor = SentencePieceProcessor(model_proto=model)
     splits = cuts_at_spaces(model)
 
@@ -86,15 +87,15 @@ def piece_encoder(model: bytes) -> tuple[WordEncoder, Callable[[str], list[str]]
         whole = not splits or "  " in text or MARKER in text or text[:1] == " " or text[-1:] == " "
         return [text] if whole else text.split(" ")
 
-    return WordEncoder(rebuild(model), partial(same_ids, processor=processor)), cut
+    return tokenizer, WordEncoder(library_ids(tokenizer), partial(same_ids, processor=processor)), cut
 
 
 def encode(texts: list[str], model: Broadcast) -> dict[str, object]:
-    encoder, cut = piece_encoder(model.value)
+    tokenizer, encoder, cut = piece_encoder(model.value)
     ids, counts, parity = encoder.encode([cut(t) for t in texts])
     offsets = np.concatenate([[0], np.cumsum(counts)])
     lists = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    decoded = encoder.tokenizer.decode_batch(lists, skip_special_tokens=False)
+    decoded = tokenizer.decode_batch(lists, skip_special_tokens=False)
     return {
         "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32))),
         "n_tokens": counts,
@@ -127,7 +128,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, keep: list[str], ids: str
     rows = encoded.select(*kept, F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("_ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = piece_encoder(model.value)[0].tokenizer
+        tokenizer = piece_encoder(model.value)[0]
         for batch in batches:
             texts = tokenizer.decode_batch(batch.column(len(kept)).to_pylist(), skip_special_tokens=False)
             arrays = [*batch.columns[: len(kept)], pa.array(texts, pa.string())]

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from sensorflow.llm.batches import text_slices
 from sensorflow.llm.elias_fano import EliasFano
-from sensorflow.llm.tokens import WordEncoder
+from sensorflow.llm.tokens import WordEncoder, lower_case_ids
 
 SEGMENT = (
     "partition int, first_token bigint, n_tokens bigint, id_bytes int, doc_ids array<bigint>, ids binary, low_bits int, low binary, high binary"
@@ -31,7 +31,7 @@ SEGMENT_NAMES = [column.split()[0] for column in SEGMENT.split(", ")]
 
 @cache
 def word_encoder(model: str) -> WordEncoder:
-    return WordEncoder(Tokenizer.from_str(model))
+    return WordEncoder(lower_case_ids(Tokenizer.from_str(model)))
 
 
 def read_model(path: str) -> str:
@@ -70,8 +70,9 @@ def write_token_files(
 ) -> None:
     """Encode every whole text and write token files to the new folder `path`, in ascending key order.
 
-    end_id follows the ids of each document. The tokenizer has to drop white space and may not
-    join what stands on its two sides; special tokens are not added. A null text is an empty
+    end_id follows the ids of each document. The tokenizer has to be a byte-level one that takes
+    text in lower case, drops white space and parts letters from signs; special tokens are not
+    added. A null text is an empty
     one. A null key comes first; repeated keys are documents of their own, in the order of
     their texts' hashes.
     """

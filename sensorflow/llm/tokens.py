@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 # Distinct words whose ids a worker remembers before it starts anew: some 100 MB.
 REMEMBERED = 400_000
+# Letters of Latin-1 that have one form in lower case, and the signs that may follow them.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -17,16 +21,53 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def library_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes a batch of words by the whole tokenizer, over several threads."""
+    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
+def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """As library_ids, for a byte-level model that takes lower case and parts letters from signs.
+
+    Normalising and splitting take most of the time. They have nothing to do for a Latin word
+    in lower case, so its letters go to the library's model at once, and the signs after it
+    are looked up.
+    """
+    encode, model, spell = library_ids(tokenizer), tokenizer.model, normalizers.ByteLevel().normalize_str
+    signs: dict[str, list[int]] = {"": []}
+
+    def ids_of(words: list[str]) -> list[list[int]]:
+        found, others = [], []
+        for word in words:
+            match = LATIN_WORD.fullmatch(word)
+            if not match:
+                others.append(len(found))
+                found.append([])
+                continue
+            letters, after = match[1].lower(), match[2]
+            if after not in signs:
+                signs[after] = encode([after])[0]
+            spelled = letters if letters.isascii() else spell(letters)
+            found.append([token.id for token in model.tokenize(spelled)] + signs[after])
+        for place, ids in zip(others, encode([words[i] for i in others]), strict=True):
+            found[place] = ids
+        if len(signs) > 10_000:
+            signs.clear()
+            signs[""] = []
+        return found
+
+    return ids_of
+
+
 class WordEncoder:
     """Encodes texts word by word, for tokenizers whose tokens never cross a space.
 
-    The words between spaces are encoded in batches by the tokenizers library, which spreads
-    a batch over threads; a word seen before is looked up. `check` may compare the ids of new
-    words with another implementation's and returns whether each agrees.
+    ids_of encodes a batch of words; a word seen before is looked up. `check` may compare the
+    ids of new words with another implementation's and returns whether each agrees.
     """
 
-    def __init__(self, tokenizer: Tokenizer, check=None) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self, ids_of: Callable[[list[str]], list[list[int]]], check: Callable | None = None) -> None:
+        self.ids_of = ids_of
         self.check = check
         self.forget()
 
@@ -38,7 +79,7 @@ class WordEncoder:
         self.agrees = np.empty(0, bool)
 
     def learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded = self.ids_of(words)
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))

@@ -18,11 +18,13 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 from sensorflow.llm.batches import map_texts
-from sensorflow.llm.tokens import WordEncoder, library_ids
+from sensorflow.llm.tokens import WordEncoder, expand, flat
 
 MARKER = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
+# Words that are joined into one text.
+JOINED = 500
 
 
 def merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -72,8 +74,40 @@ def cuts_at_spaces(model: bytes) -> bool:
     return proto.normalizer_spec.add_dummy_prefix and not crossing and not own
 
 
-def same_ids(words: list[str], ids: list[list[int]], processor: SentencePieceProcessor) -> np.ndarray:
-    return np.array([a == b for a, b in zip(processor.encode(words, num_threads=1), ids, strict=True)], bool)
+class PieceIds:
+    """Encodes words with the rebuilt tokenizer and compares the ids with SentencePiece's.
+
+    Many words are joined by spaces into one text, and a batch of such texts is encoded by
+    several threads. As pieces hold the marker in front only, each word begins with a piece
+    that has it. Without `splits`, texts are encoded one by one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, processor: SentencePieceProcessor, splits: bool) -> None:
+        self.tokenizer, self.processor, self.splits = tokenizer, processor, splits
+        self.opens = np.array([processor.id_to_piece(i).startswith(MARKER) for i in range(processor.get_piece_size())])
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return ids, [a == b for a, b in zip(ids, self.processor.encode(texts, num_threads=1), strict=True)]
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, how many each word has, and whether both libraries agree on it."""
+        plain = np.fromiter((self.splits and w != "" and " " not in w and MARKER not in w for w in words), bool, len(words))
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        singles = [words[i] for i in order[plain.sum() :]]
+        joined = [words[i] for i in order[: plain.sum()]]
+        texts = [" ".join(joined[i : i + JOINED]) for i in range(0, len(joined), JOINED)]
+        parts, same = self.encode(texts)
+        ids = flat(parts)[0]
+        counts = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
+        agrees = np.repeat(same, [min(JOINED, len(joined) - i) for i in range(0, len(joined), JOINED)]) if joined else np.ones(0, bool)
+        parts, same = self.encode(singles)
+        more, sizes = flat(parts)
+        ids, counts, agrees = np.concatenate([ids, more]), np.concatenate([counts, sizes]), np.concatenate([agrees, np.array(same, bool)])
+        # Back to the order of the words.
+        place = np.argsort(order)
+        starts = np.cumsum(counts) - counts
+        return ids[expand(starts[place], counts[place])], counts[place], agrees[place]
 
 
 @cache
@@ -87,7 +121,7 @@ def piece_encoder(model: bytes) -> tuple[Tokenizer, WordEncoder, Callable[[str],
         whole = not splits or "  " in text or MARKER in text or text[:1] == " " or text[-1:] == " "
         return [text] if whole else text.split(" ")
 
-    return tokenizer, WordEncoder(library_ids(tokenizer), partial(same_ids, processor=processor)), cut
+    return tokenizer, WordEncoder(PieceIds(tokenizer, processor, splits)), cut
 
 
 def encode(texts: list[str], model: Broadcast) -> dict[str, object]:

@@ -21,22 +21,26 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def library_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    """Encodes a batch of words by the whole tokenizer, over several threads."""
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some lists, and the length of each list."""
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum())), counts
 
 
-def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    """As library_ids, for a byte-level model that takes lower case and parts letters from signs.
+def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Encodes words for a byte-level model that takes lower case and parts letters from signs.
 
     Normalising and splitting take most of the time. They have nothing to do for a Latin word
     in lower case, so its letters go to the library's model at once, and the signs after it
     are looked up.
     """
-    encode, model, spell = library_ids(tokenizer), tokenizer.model, normalizers.ByteLevel().normalize_str
+    model, spell = tokenizer.model, normalizers.ByteLevel().normalize_str
     signs: dict[str, list[int]] = {"": []}
 
-    def ids_of(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def ids_of(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found, others = [], []
         for word in words:
             match = LATIN_WORD.fullmatch(word)
@@ -54,7 +58,7 @@ def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]
         if len(signs) > 10_000:
             signs.clear()
             signs[""] = []
-        return found
+        return *flat(found), np.ones(len(words), bool)
 
     return ids_of
 
@@ -62,13 +66,12 @@ def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]
 class WordEncoder:
     """Encodes texts word by word, for tokenizers whose tokens never cross a space.
 
-    ids_of encodes a batch of words; a word seen before is looked up. `check` may compare the
-    ids of new words with another implementation's and returns whether each agrees.
+    ids_of encodes a batch of words; a word seen before is looked up. It returns all ids, how
+    many each word has, and whether another implementation, if it asks one, agrees on the word.
     """
 
-    def __init__(self, ids_of: Callable[[list[str]], list[list[int]]], check: Callable | None = None) -> None:
+    def __init__(self, ids_of: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
         self.ids_of = ids_of
-        self.check = check
         self.forget()
 
     def forget(self) -> None:
@@ -79,14 +82,11 @@ class WordEncoder:
         self.agrees = np.empty(0, bool)
 
     def learn(self, words: list[str]) -> None:
-        encoded = self.ids_of(words)
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))
+        ids, counts, agrees = self.ids_of(words)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
         self.ids = np.concatenate([self.ids, ids])
-        agrees = self.check(words, encoded) if self.check else np.ones(len(words), bool)
         self.agrees = np.concatenate([self.agrees, agrees])
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -30,14 +30,14 @@ ARROW_TYPES = {
 }
 
 
-def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch with at most SLICE_BYTES of text, or one row."""
+def text_slices(batch: pa.RecordBatch, column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with at most `most` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 
@@ -48,6 +48,7 @@ def map_texts(
     added: dict[str, str],
     keep: Sequence[str],
     text: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns `keep` of df and those that `make` computes from the texts.
 
@@ -63,7 +64,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, len(kept)):
+            for part in text_slices(batch, len(kept), slice_bytes):
                 values = make([t or "" for t in part.column(len(kept)).to_pylist()])
                 arrays = [part.column(i) for i in range(len(kept))]
                 for name, kind in types:

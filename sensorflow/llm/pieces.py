@@ -6,6 +6,7 @@ the unigram scores or the merges that the scores imply, and the fallback to byte
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 
@@ -25,6 +26,11 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 # Words that are joined into one text.
 JOINED = 500
+# Threads that the tokenizers library uses in a task, and text that it gets at once. Both
+# bound a task's memory.
+THREADS = 2
+BATCH_BYTES = 1 << 20
+REMEMBERED = 250_000
 
 
 def merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -113,6 +119,7 @@ class PieceIds:
 @cache
 def piece_encoder(model: bytes) -> tuple[Tokenizer, WordEncoder, Callable[[str], list[str]]]:
     """The tokenizer, an encoder that compares its ids with SentencePiece's, and how it cuts texts."""
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
     tokenizer = rebuild(model)
     processor = SentencePieceProcessor(model_proto=model)
     splits = cuts_at_spaces(model)
@@ -121,7 +128,7 @@ def piece_encoder(model: bytes) -> tuple[Tokenizer, WordEncoder, Callable[[str],
         whole = not splits or "  " in text or MARKER in text or text[:1] == " " or text[-1:] == " "
         return [text] if whole else text.split(" ")
 
-    return tokenizer, WordEncoder(PieceIds(tokenizer, processor, splits)), cut
+    return tokenizer, WordEncoder(PieceIds(tokenizer, processor, splits), REMEMBERED), cut
 
 
 def encode(texts: list[str], model: Broadcast) -> dict[str, object]:
@@ -148,7 +155,7 @@ def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text: str =
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     added = {"ids": "array<int>", "n_tokens": "bigint", "parity": "boolean", "round_trip": "boolean"}
-    return map_texts(docs, partial(encode, model=model), added, keep, text)
+    return map_texts(docs, partial(encode, model=model), added, keep, text, BATCH_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, keep: list[str], ids: str = "ids") -> DataFrame:

@@ -70,8 +70,9 @@ class WordEncoder:
     many each word has, and whether another implementation, if it asks one, agrees on the word.
     """
 
-    def __init__(self, ids_of: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, ids_of: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], remembered: int = REMEMBERED) -> None:
         self.ids_of = ids_of
+        self.remembered = remembered
         self.forget()
 
     def forget(self) -> None:
@@ -91,7 +92,7 @@ class WordEncoder:
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For texts as lists of their words: all ids, how many each text has, whether all its words agree."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.forget()
         new = set(chain.from_iterable(texts)).difference(self.known)
         if new:

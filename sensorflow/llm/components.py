@@ -32,6 +32,11 @@ class UnionFind:
         a, b = self.find(a), self.find(b)
         self.parent[max(a, b)] = min(a, b)
 
+    def stars(self) -> pa.RecordBatch:
+        """(node, root) for each member that is not its set's least one."""
+        found = [(node, root) for node in list(self.parent) if (root := self.find(node)) != node]
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], pa.int64()) for i in (0, 1)], names=["node", "root"])
+
 
 def partition_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of one partition by one edge from each node to its set's least node."""
@@ -39,24 +44,27 @@ def partition_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             sets.union(a, b)
-    nodes = [node for node in sets.parent if sets.find(node) != node]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(nodes, pa.int64()), pa.array([sets.find(n) for n in nodes], pa.int64())],
-        names=["node", "root"],
-    )
+    yield sets.stars()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node with an edge, but for the roots: root is its component's least node.
 
     edges has two integer columns without nulls. Union-find shrinks each partition to
-    stars. Between partitions, a node that has several roots links them to the least one,
-    and a root's own links are followed, until nothing changes. No component has to fit
-    one task: a hub's links meet only in sums that are made before the shuffle, and in
-    joins that adaptive execution splits.
+    stars, which joined_stars connects.
     """
     left, right = edges.columns
-    stars = edges.select(F.col(left).alias("node"), F.col(right).alias("root")).mapInArrow(partition_stars, EDGE)
+    return joined_stars(edges.select(F.col(left).alias("node"), F.col(right).alias("root")).mapInArrow(partition_stars, EDGE))
+
+
+def joined_stars(stars: DataFrame) -> DataFrame:
+    """The components of stars: edges (node, root), where root is the lesser one.
+
+    A node that has several roots links them to the least one, and a root's own links are
+    followed, until nothing changes. No component has to fit one task: a hub's links meet
+    only in sums that are made before the shuffle, and in joins that adaptive execution
+    splits.
+    """
     stars = written(stars.distinct(), "components")
     while True:
         least = stars.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("roots"))

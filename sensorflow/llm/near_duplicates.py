@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.llm.batches import map_texts
-from sensorflow.llm.components import connected_components
+from sensorflow.llm.components import EDGE, UnionFind, joined_stars
 from sensorflow.llm.shingles import band_hashes, digest, shingle_set, super_minhash
 from sensorflow.llm.tables import written
 
@@ -85,11 +85,12 @@ def bucket_links(key: tuple, rows: list[tuple], words: int, percent: int) -> Ite
 
 
 def links(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The similar documents of a partition as stars: one link from each to the least id it reaches."""
+    sets = UnionFind()
     for key, rows in groups(batches):
-        found = list(bucket_links(key, rows, words, percent))
-        if found:
-            arrays = [pa.array(side, pa.int64()) for side in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["a", "b"])
+        for a, b in bucket_links(key, rows, words, percent):
+            sets.union(a, b)
+    yield sets.stars()
 
 
 def blocks(buckets: DataFrame, members: DataFrame) -> DataFrame:
@@ -136,8 +137,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     whole = texts.join(signatures.select(F.col("_key").alias("id"), "bands"), "id")
     compared = placed.join(whole, "id").select(*KEYS, "id", "block", "bands", "_text")
     compared = compared.repartition(*KEYS).sortWithinPartitions(*KEYS, "id")
-    found = compared.mapInArrow(partial(links, words=words, percent=percent), "a bigint, b bigint")
-    components = connected_components(found)
+    found = compared.mapInArrow(partial(links, words=words, percent=percent), EDGE)
+    components = joined_stars(found)
 
     grouped = firsts.join(components.withColumnRenamed("node", "id"), "id", "left")
     grouped = grouped.select("set_name", F.coalesce("root", "id").alias("component_id"))

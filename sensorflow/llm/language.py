@@ -16,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.batches import map_texts
+from sensorflow.llm.batches import map_texts, text_slices
 from sensorflow.llm.shingles import MULTIPLIER, mix
 from sensorflow.llm.tables import bounded_sample
 
 DIMENSIONS = 1024
 GRAM = 3
 UNDETERMINED = "und"
-# Texts whose n-grams are counted in one dense table.
-TEXTS_AT_ONCE = 256
+# Texts whose n-grams are counted in one dense table, and text that is taken on at once. Both
+# bound a task's memory.
+TEXTS_AT_ONCE = 128
+SLICE_BYTES = 1 << 20
 
 
 @cache
@@ -88,9 +90,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(language, place, total) of the unit vectors of one partition's texts."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
-        languages = np.array(batch.column(0).to_pylist(), object)
-        vectors = unit(text_vectors([t or "" for t in batch.column(1).to_pylist()]))
+    for part in (part for batch in batches for part in text_slices(batch, 1, SLICE_BYTES)):
+        languages = np.array(part.column(0).to_pylist(), object)
+        vectors = unit(text_vectors([t or "" for t in part.column(1).to_pylist()]))
         for language in set(languages):
             totals[language] = totals.get(language, 0) + vectors[languages == language].sum(axis=0, dtype=np.float64)
     for language, total in totals.items():
@@ -131,4 +133,4 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], keep:
     """
     names = list(prototypes)
     table = np.array([prototypes[n] for n in names])
-    return map_texts(docs, partial(closest, names=names, prototypes=table), {"lang_pred": "string", "score": "double"}, keep, text)
+    return map_texts(docs, partial(closest, names=names, prototypes=table), {"lang_pred": "string", "score": "double"}, keep, text, SLICE_BYTES)

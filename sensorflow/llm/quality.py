@@ -92,7 +92,8 @@ def train(good: np.ndarray, mixed: np.ndarray, prior: float, rounds: int, seed:
         x = np.clip((rows - model.mean) / model.scale, -8, 8)
         for i, gradient in enumerate((x.T @ inner, inner.sum(axis=0), inside.T @ slope, np.array([slope.sum()]))):
             first, second = moments[i]
-            first += 0.1 * (gradient + 1e-4 * weights[i] - first)
+            gradient = gradient + 1e-4 * weights[i]
+            first += 0.1 * (gradient - first)
             second += 0.001 * (gradient**2 - second)
             weights[i] -= 0.01 * (first / (1 - 0.9**turn)) / (np.sqrt(second / (1 - 0.999**turn)) + 1e-8)
     return model

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.trigrams import trigram_query
 
-NO_SPANS = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,10 @@ RULES = (
 )
 
 
+def no_spans() -> Column:
+    return F.array().cast(SPANS)
+
+
 def match_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """Places of a rule's matches in a text, from left to right, in code points.
 
@@ -59,8 +63,8 @@ def match_spans(text: Column, rule: SecretRule, rank: int) -> Column:
         value = F.char_length(F.regexp_extract(piece["match"], rule.pattern, rule.group))
         return F.struct(end.alias("end"), F.when(value >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("end"), NO_SPANS.alias("spans"))
-    return F.when(F.rlike(text, pattern), F.aggregate(pieces, start, place, lambda done: done["spans"])).otherwise(NO_SPANS)
+    start = F.struct(F.lit(0).alias("end"), no_spans().alias("spans"))
+    return F.when(F.rlike(text, pattern), F.aggregate(pieces, start, place, lambda done: done["spans"])).otherwise(no_spans())
 
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
@@ -103,7 +107,7 @@ def find_secrets(docs: DataFrame, keep: list[str], rules: tuple[SecretRule, ...]
     for rank, rule in enumerate(rules):
         spans = match_spans(F.col("_text"), rule, rank)
         indexed = all(trigram_query(rule.pattern))
-        found.append(F.when(F.array_contains("_candidates", rule.kind), spans).otherwise(NO_SPANS) if indexed else spans)
+        found.append(F.when(F.array_contains("_candidates", rule.kind), spans).otherwise(no_spans()) if indexed else spans)
     return own.select(*kept, F.array_sort(F.concat(*found)).alias("secrets"))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import numpy as np
@@ -21,6 +23,18 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+@contextmanager
+def collector_paused() -> Iterator[None]:
+    """Keep Python from searching for reference cycles, which takes long among many small lists."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of some lists, and the length of each list."""
     counts = np.fromiter(map(len, lists), np.int64, len(lists))
@@ -31,11 +45,12 @@ def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarr
     """Encodes words for a byte-level model that takes lower case and parts letters from signs.
 
     Normalising and splitting take most of the time. They have nothing to do for a Latin word
-    in lower case, so its letters go to the library's model at once, and the signs after it
-    are looked up.
+    in lower case, so its letters go to the library's model at once, if it is the first word
+    with these letters, and the signs after it are looked up.
     """
     model, spell = tokenizer.model, normalizers.ByteLevel().normalize_str
     signs: dict[str, list[int]] = {"": []}
+    stems: dict[str, list[int]] = {}
 
     def encode(words: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -51,18 +66,35 @@ def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarr
             letters, after = match[1].lower(), match[2]
             if after not in signs:
                 signs[after] = encode([after])[0]
-            spelled = letters if letters.isascii() else spell(letters)
-            found.append([token.id for token in model.tokenize(spelled)] + signs[after])
+            ids = stems.get(letters)
+            if ids is None:
+                spelled = letters if letters.isascii() else spell(letters)
+                ids = stems[letters] = [token.id for token in model.tokenize(spelled)]
+            found.append(ids + signs[after] if after else ids)
         for place, ids in zip(others, encode([words[i] for i in others]), strict=True):
             found[place] = ids
         if len(signs) > 10_000:
             signs.clear()
             signs[""] = []
+        if len(stems) > REMEMBERED:
+            stems.clear()
         return *flat(found), np.ones(len(words), bool)
 
     return ids_of
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for; `new` lists those since it was emptied."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word, for tokenizers whose tokens never cross a space.
 
@@ -76,7 +108,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.counts = np.empty(0, np.int64)
@@ -84,7 +116,6 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         ids, counts, agrees = self.ids_of(words)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
         self.ids = np.concatenate([self.ids, ids])
@@ -94,11 +125,12 @@ class WordEncoder:
         """For texts as lists of their words: all ids, how many each text has, whether all its words agree."""
         if len(self.known) > self.remembered:
             self.forget()
-        new = set(chain.from_iterable(texts)).difference(self.known)
-        if new:
-            self.learn(list(new))
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
+        if self.known.new:
+            with collector_paused():
+                self.learn(self.known.new)
+            self.known.new = []
         counts = self.counts[which]
         ids = self.ids[expand(self.starts[which], counts)]
         ends = np.cumsum(sizes)

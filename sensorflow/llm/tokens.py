@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import chain
 
@@ -35,7 +35,7 @@ def collector_paused() -> Iterator[None]:
             gc.enable()
 
 
-def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of some lists, and the length of each list."""
     counts = np.fromiter(map(len, lists), np.int64, len(lists))
     return np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum())), counts
@@ -49,8 +49,8 @@ def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarr
     with these letters, and the signs after it are looked up.
     """
     model, spell = tokenizer.model, normalizers.ByteLevel().normalize_str
-    signs: dict[str, list[int]] = {"": []}
-    stems: dict[str, list[int]] = {}
+    signs: dict[str, tuple[int, ...]] = {"": ()}
+    stems: dict[str, tuple[int, ...]] = {}
 
     def encode(words: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -61,21 +61,21 @@ def lower_case_ids(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarr
             match = LATIN_WORD.fullmatch(word)
             if not match:
                 others.append(len(found))
-                found.append([])
+                found.append(())
                 continue
             letters, after = match[1].lower(), match[2]
             if after not in signs:
-                signs[after] = encode([after])[0]
+                signs[after] = tuple(encode([after])[0])
             ids = stems.get(letters)
             if ids is None:
                 spelled = letters if letters.isascii() else spell(letters)
-                ids = stems[letters] = [token.id for token in model.tokenize(spelled)]
+                ids = stems[letters] = tuple([token.id for token in model.tokenize(spelled)])
             found.append(ids + signs[after] if after else ids)
         for place, ids in zip(others, encode([words[i] for i in others]), strict=True):
             found[place] = ids
         if len(signs) > 10_000:
             signs.clear()
-            signs[""] = []
+            signs[""] = ()
         if len(stems) > REMEMBERED:
             stems.clear()
         return *flat(found), np.ones(len(words), bool)

@@ -112,7 +112,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"sensorflow {args.command}").getOrCreate()
     if args.command == "topic-batch":
         output = run_topic_batch(spark, read_topic(spark, args.topic), read_registry(spark, args.registry), args.out, _settings(args))
-        print(f"results: {output.records}/*/outcome=emit, log: {output.log}, audit: {output.audit}")
+        print(f"results: {output.records} (outcome emit), log: {output.log}, audit: {output.audit}")
     elif args.command == "topic-stream":
         query, _ = start_topic_stream(
             _topic_stream(spark, args),

@@ -26,6 +26,8 @@ REJECT_REASONS = (INVALID_JSON, MISSING_ENVELOPE, BAD_FIELD, BAD_NUMBER, UNKNOWN
 # Outcomes of a valid record.
 EMIT = "emit"
 DISABLED = "disabled"
+# Left out by a user's stage.
+DROPPED = "dropped"
 OUTCOMES = (EMIT, DISABLED) + REJECT_REASONS
 
 # Envelope key and member names of the wire format.
@@ -40,10 +42,11 @@ _ENVELOPE_TYPE = f"struct<{ID_FIELD}:variant,{TIMESTAMP_FIELD}:variant,{VALUE_FI
 # A Java float literal as accepted by Float.parseFloat: optional surrounding
 # characters up to U+0020, optional sign, then NaN, Infinity, decimal or
 # exponent notation, or a hexadecimal float with a binary exponent, and an
-# optional f/F/d/D suffix after a number.
+# optional f/F/d/D suffix after a number. Digits can match in one way only, so that the
+# time stays linear on long runs of them.
 JAVA_FLOAT_LITERAL = (
     r"\A[\x00-\x20]*[+-]?(?:NaN|Infinity|"
-    r"(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
     r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)"
     r"[\x00-\x20]*\z"
 )

@@ -199,6 +199,23 @@ def temperature_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return output.read_results(spark)
 
 
+def stream_with_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic stream with two user stages: drop impossible temperatures, trim the sensor names."""
+    root = fresh_dir(spark, "stream_with_stages")
+    possible = custom.Keep(lambda df: (df.kelvin >= 0) & ~F.isnan("kelvin"))
+    trimmed = custom.Change("sensor_name", lambda df: F.trim("sensor_name"))
+    query, output = start_topic_stream(
+        read_topic_stream(spark, tables_dir, file_glob=TOPIC_FILE),
+        _registry(spark, tables_dir),
+        f"{root}/sink",
+        f"{root}/checkpoint",
+        settings=JobSettings(stages=(possible, trimmed)),
+        available_now=True,
+    )
+    run_to_end(query)
+    return output.read_results(spark)
+
+
 def landing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the job over every landing line; return the emitted lines."""
     lines = read_landing_lines(spark, table(tables_dir, "landing_lines"))

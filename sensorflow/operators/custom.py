@@ -2,12 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorflow.functions import measure as M
+
+
+@dataclass(frozen=True)
+class Change:
+    """A stage inside the job that replaces a column of each record; a pandas UDF is a Column too."""
+
+    column: str
+    build: Callable[[DataFrame], Column]
+
+
+@dataclass(frozen=True)
+class Keep:
+    """A stage inside the job that keeps the records for which a Column is true."""
+
+    predicate: Callable[[DataFrame], Column]
+
+
+def run_stages(typed: DataFrame, stages: Sequence[Change | Keep]) -> DataFrame:
+    """Run user stages, in order, on the records that the job is about to emit.
+
+    A record has sensor_id, ts_raw, kelvin, sensor_name and enabled. What a stage drops gets
+    the outcome ``dropped``; it is not written and not quarantined. Rejected records and
+    those of disabled sensors pass unchanged.
+    """
+    emitted = F.col("outcome") == F.lit(M.EMIT)
+    for stage in stages:
+        if isinstance(stage, Keep):
+            kept = F.coalesce(stage.predicate(typed), F.lit(False))
+            typed = typed.withColumn("outcome", F.when(emitted & ~kept, F.lit(M.DROPPED)).otherwise(F.col("outcome")))
+        else:
+            old = F.col(stage.column)
+            new = stage.build(typed).cast(typed.schema[stage.column].dataType)
+            typed = typed.withColumn(stage.column, F.when(emitted, new).otherwise(old))
+    return typed
+
 
 def map_stage(df: DataFrame, columns: dict[str, Callable[[DataFrame], Column]]) -> DataFrame:
     """Add or replace columns computed by Column expressions (stays JVM-side)."""

@@ -122,13 +122,12 @@ def lookup_join(
     *,
     how: str = "left",
     salt_by: list[str] | None = None,
-    null_key_buckets: int = 64,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` on ``key`` with the strategy of ``plan``.
 
     ``how`` is ``left`` (dimension columns NULL on a miss) or ``left_anti``.
     ``salt_by`` names record-identity columns used to spread heavy and NULL keys
-    when the join shuffles.
+    when the join shuffles; NULL keys go to as many buckets as there are shuffle partitions.
     """
     if plan.broadcast:
         return facts.join(F.broadcast(dim), on=key, how=how)
@@ -139,6 +138,6 @@ def lookup_join(
     dim_side, buckets = _salted_dim(dim, key, hot)
     if plan.prepared_dim is not None:
         dim_side = plan.prepared_dim.select(*dim.columns, "__salt")
-    record_buckets = F.when(F.col(key).isNull(), F.lit(null_key_buckets)).otherwise(buckets)
+    record_buckets = F.when(F.col(key).isNull(), F.lit(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))).otherwise(buckets)
     salted = facts.withColumn("__salt", _salt(salt_by, record_buckets))
     return salted.join(dim_side, on=[key, "__salt"], how=how).drop("__salt")

@@ -38,7 +38,7 @@ def fail_on_reject(df: DataFrame, describe: Column) -> DataFrame:
     The guard sits in a filter predicate, so the optimizer cannot prune it away.
     ``describe`` identifies the record in the error message.
     """
-    ok = F.col("outcome").isin(M.EMIT, M.DISABLED)
+    ok = F.col("outcome").isin(M.EMIT, M.DISABLED, M.DROPPED)
     message = F.concat(F.lit("rejected record: "), F.col("outcome"), F.lit(" at "), describe)
     return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
 

@@ -9,10 +9,13 @@ broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions import measure as M
+from sensorflow.operators.custom import Change, Keep, run_stages
 from sensorflow.operators.enrich import enrich_sensors
 from sensorflow.operators.lookup import JoinPlan
 from sensorflow.operators.outcome import with_outcome
@@ -30,11 +33,13 @@ def classify(
     plan: JoinPlan,
     id_cols: list[str],
     payload_col: str = "payload",
+    stages: Sequence[Change | Keep] = (),
 ) -> DataFrame:
     """Add the id and timestamp texts, Celsius, registry data, ``line``, ``reject_reason`` and ``outcome``.
 
     ``records`` holds the identity columns and the payload text; other columns are
     dropped. Validation runs for every record, before the enabled flag is looked at.
+    ``stages`` run between the enabled filter and the conversion.
     """
     base = records.select(*id_cols, F.col(payload_col).alias("payload"))
     parsed = parse_and_validate(base, with_kelvin=True)
@@ -42,12 +47,12 @@ def classify(
     # Invalid records take no part in the lookup: their key is set to NULL.
     keyed = parsed.withColumn("sensor_id", F.when(valid, F.col("sensor_id")))
     enriched = enrich_sensors(keyed, registry, plan, salt_by=list(id_cols))
-    typed = with_outcome(enriched)
+    typed = run_stages(with_outcome(enriched), stages)
     emitted = F.col("outcome") == F.lit(M.EMIT)
     celsius = M.kelvin_to_celsius(F.col("kelvin"))
     return typed.select(
         *id_cols,
-        F.when(~emitted & (F.col("outcome") != F.lit(M.DISABLED)), F.col("payload")).alias("payload"),
+        F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"),
         "sensor_id",
         "ts_raw",
         F.when(F.col("outcome").isin(M.EMIT, M.DISABLED), celsius).alias("celsius"),

@@ -52,6 +52,7 @@ def run_topic_batch(
     checked = check_registry(registry)
     plan = plan_lookup(checked, broadcast_limit_bytes, key_counts_from=producer_keys(topic))
     output = topic_output(root)
+    output.require_unused(spark)
     process_batch(topic_records(topic), checked, plan, output, 0, settings)
     return output
 
@@ -62,5 +63,7 @@ def preview(results: DataFrame, n: int = 10) -> DataFrame:
     A top-k: each task keeps its own ``n`` smallest and only those reach the driver.
     """
     first = results.orderBy(F.col("partition"), F.col("offset")).limit(n).select("partition", "offset", "line")
-    first.show(n, truncate=False)
-    return first
+    # Ten rows or so, computed once and then both printed and returned.
+    found = results.sparkSession.createDataFrame(first.collect(), first.schema)
+    found.show(n, truncate=False)
+    return found

@@ -103,9 +103,8 @@ def test_outcome_counts(spark, case):
 def test_write_log_and_audit(spark, case):
     tables, expected = case
     log = Counter(tuple(r) for r in jobs.write_log(spark, tables).collect())
-    emitted = sum(1 for *_, j in expected if j.outcome == "emit")
-    assert sum(log.values()) == emitted
-    assert all(line.startswith("LOG: ") for _, _, line in log)
+    results = jobs.temperature_batch(spark, tables).select("partition", "offset", "line").collect()
+    assert log == Counter((p, o, f"LOG: {line}") for p, o, line in results)
     audit = Counter(tuple(r) for r in jobs.audit_received(spark, tables).collect())
     want = Counter((p, o, "Deserializer - Received - " + ("null" if payload is None else payload)) for p, o, payload, _ in expected)
     assert audit == want

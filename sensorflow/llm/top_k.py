@@ -110,10 +110,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
     """(query_id, rank, vec_id, score): for each query the k highest inner products with other vectors.
 
     Components count as floor(256 * x), so scores are integers; they are exact up to 2**53. Ties
-    go to the smaller id. A query with fewer than k other vectors gets them all. Vectors that
+    go to the smaller id. A query meets the vectors with as many components as it has, and gets
+    them all if they are fewer than k; each number of components is searched apart. Vectors that
     are null, empty or hold null or non-finite components take no part, nor do those without an
-    id or with another number of components than the longest. Rows with the query's own id
-    are not its neighbours; rows that repeat an id are neighbours of their own.
+    id. Rows with the query's own id are not its neighbours; rows that repeat an id are
+    neighbours of their own.
     """
     spark = vectors.sparkSession
 
@@ -123,24 +124,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
             ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
         )
 
-    sizes = usable(vectors).agg(F.max(F.size("vector")), F.max(F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector"))))).first()
-    length, largest = sizes[0] or 0, np.ceil((sizes[1] or 0.0) * SCALE) + 1
-    rows = usable(vectors).where(F.size("vector") == length)
-    asked = usable(queries).where(F.size("vector") == length).dropDuplicates(["id"])
+    length = F.size("vector")
+    largest = dict(usable(vectors).groupBy(length).agg(F.max(F.greatest(F.abs(F.array_max("vector")), F.abs(F.array_min("vector"))))).collect())
+    numbers = dict(usable(queries).groupBy(length).agg(F.countDistinct("id")).collect())
     results = [spark.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")]
-    blocks = asked.count() // QUERY_BLOCK + 1
-    for block in range(blocks):
-        chosen = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        if not chosen.num_rows:
-            continue
-        own = quantized(chosen["vector"].chunk(0))
-        # No score is as low as the first lower bound.
-        bound = np.abs(own).sum(axis=1) * largest + 1
-        known = Selection(chosen["id"].to_numpy(), own, -bound, bound, np.zeros(len(own), np.int64), k)
-        while (known.high - known.low > 1).any():
-            known = narrowed(rows, known)
-        shared = spark.sparkContext.broadcast(known)
-        results.append(rows.mapInArrow(partial(best_rows, queries=shared), "query_id bigint, vec_id bigint, score bigint"))
+    for size in sorted(largest.keys() & numbers.keys()):
+        rows = usable(vectors).where(length == size)
+        asked = usable(queries).where(length == size).dropDuplicates(["id"])
+        blocks = numbers[size] // QUERY_BLOCK + 1
+        for block in range(blocks):
+            chosen = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
+            if not chosen.num_rows:
+                continue
+            own = quantized(chosen["vector"].chunk(0))
+            # No score is as low as the first lower bound.
+            bound = np.abs(own).sum(axis=1) * (np.ceil(largest[size] * SCALE) + 1) + 1
+            known = Selection(chosen["id"].to_numpy(), own, -bound, bound, np.zeros(len(own), np.int64), k)
+            while (known.high - known.low > 1).any():
+                known = narrowed(rows, known)
+            shared = spark.sparkContext.broadcast(known)
+            results.append(rows.mapInArrow(partial(best_rows, queries=shared), "query_id bigint, vec_id bigint, score bigint"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = reduce(DataFrame.union, results).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -19,8 +19,15 @@ from sensorflow.llm.token_files import default_tokenizer
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language; fill in the language where it is not known yet."""
-    found = identify_language(docs, language_prototypes(docs), docs.columns).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a language; fill in the language where it is not known yet.
+
+    If it is known of no document, there is nothing to compare texts with. Then all that have
+    letters stay, and their language stays null.
+    """
+    prototypes = language_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, prototypes, docs.columns).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

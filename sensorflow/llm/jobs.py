@@ -14,7 +14,7 @@ from sensorflow.llm.contamination import benchmark_matches, hit_words, is_contam
 from sensorflow.llm.language import identify_language, language_prototypes
 from sensorflow.llm.near_duplicates import near_duplicates
 from sensorflow.llm.pieces import encode_pieces
-from sensorflow.llm.quality import fit_quality, score_quality
+from sensorflow.llm.quality import UNDECIDED, TooFewTexts, fit_quality, score_quality
 from sensorflow.llm.secret_scan import find_secrets
 from sensorflow.llm.sharding import assign_shards
 from sensorflow.llm.tables import bounded_sample, key_remainder
@@ -118,11 +118,15 @@ def document_quality(spark: SparkSession, tables_dir: str, max_rows: int = 10_00
     """Each document's quality, learned from documents known to be good and the rest of the corpus.
 
     A quarter of the documents, picked by a checksum of their id, is held out of the learning.
+    With fewer than two documents of either kind to learn from, every score is 0.5.
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     good = table(spark, tables_dir, "labels").where(F.col("quality") == 1).select("doc_id")
     learned = key_remainder("doc_id", 4) != 2
     mixed = docs.where(learned).join(good, "doc_id", "left_anti")
-    model = fit_quality(labelled_texts(docs, good.where(learned), max_rows), mixed, max_rows=max_rows)
-    scored = score_quality(docs, model, ["doc_id"])
+    try:
+        model = fit_quality(labelled_texts(docs, good.where(learned), max_rows), mixed, max_rows=max_rows)
+        scored = score_quality(docs, model, ["doc_id"])
+    except TooFewTexts:
+        scored = docs.withColumn("score", F.lit(UNDECIDED))
     return scored.select("doc_id", (~learned).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

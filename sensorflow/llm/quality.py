@@ -20,6 +20,8 @@ from sensorflow.llm.batches import map_texts
 from sensorflow.llm.tables import bounded_sample
 
 HIDDEN = 24
+# The score of every text where there is too little to learn from.
+UNDECIDED = 0.5
 # Bytes by kind: space, line end, letter, capital, digit, usual sign, other sign, beyond ASCII.
 KINDS = np.array(
     [
@@ -47,6 +49,10 @@ def text_features(text: str) -> list[float]:
     ]
 
 
+class TooFewTexts(ValueError):
+    """There are not two trusted and two unlabelled texts to learn from."""
+
+
 @dataclass
 class QualityModel:
     """Standardisation and the weights of a network with one hidden layer."""
@@ -128,15 +134,15 @@ def judge(texts: list[str], score: Callable[[np.ndarray], np.ndarray]) -> dict[s
 def fit_quality(good: DataFrame, mixed: DataFrame, text: str = "text", key: str = "doc_id", max_rows: int = 10_000) -> QualityModel:
     """A model from trusted good texts and unlabelled ones, max_rows of each at most.
 
-    The rows are picked by the hash of `key`; only their features come to the driver. With no
-    good or no unlabelled texts there is nothing to learn, and that is an error.
+    The rows are picked by the hash of `key`; only their features come to the driver. With fewer
+    than two good or two unlabelled texts it raises TooFewTexts, as each half is used apart.
     """
     samples = []
     for rows in (good, mixed):
         made = map_texts(bounded_sample(rows, key, max_rows), lambda texts: {"features": features_of(texts).tolist()}, {"features": "array<double>"}, [key], text)
         found = made.orderBy(F.xxhash64(key, "features")).select("features").toPandas()
-        if not len(found):
-            raise ValueError("quality needs trusted texts and unlabelled ones")
+        if len(found) < 2:
+            raise TooFewTexts("quality needs two trusted texts and two unlabelled ones")
         samples.append(np.stack(found.features.to_numpy()))
     return learn(*samples)
 

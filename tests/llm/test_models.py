@@ -3,6 +3,7 @@
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from sensorflow.llm.jobs import document_quality
 from sensorflow.llm.language import UNDETERMINED, identify_language, language_prototypes
 from sensorflow.llm.pieces import decode_pieces, encode_pieces
 from sensorflow.llm.quality import fit_quality, score_quality
@@ -60,6 +61,16 @@ def test_quality_from_trusted_and_unlabelled_texts(spark):
         fit_quality(good.limit(0), mixed)
 
 
+@pytest.mark.parametrize(("documents", "good"), [(0, 0), (12, 0), (12, 1), (12, 12)])
+def test_quality_with_too_little_to_learn_from(spark, scratch, documents, good):
+    # 1 is not held out.
+    table(spark, [(i, words(i, 20)) for i in range(1, documents + 1)]).write.parquet(f"{scratch}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1, good + 1)], "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    rows = document_quality(spark, scratch).collect()
+    assert sorted((r.doc_id, r.score, r.predicted) for r in rows) == [(i, 0.5, 0) for i in range(1, documents + 1)]
+
+
 def test_piece_ids_match_the_original_library(spark):
     file = default_tokenizer("piece_bpe_32k.model")
     texts = ODD + [(i, words(i, 50 + i) + ", ça va?") for i in range(20, 40)] + [(41, " a"), (42, "a "), (43, "a\n\nb  c")]

@@ -73,11 +73,15 @@ def rebuild(model: bytes) -> Tokenizer:
 
 
 def cuts_at_spaces(model: bytes) -> bool:
-    """Whether words between single spaces are encoded alike alone and in a text."""
+    """Whether words between single spaces are encoded alike alone and in a text.
+
+    A normaliser with a character map may write spaces of its own, for line breaks for instance.
+    """
     proto = sentencepiece_model_pb2.ModelProto.FromString(model)
     crossing = any(MARKER in p.piece.lstrip(MARKER) for p in proto.pieces)
     own = any(p.type == USER_DEFINED for p in proto.pieces)
-    return proto.normalizer_spec.add_dummy_prefix and not crossing and not own
+    spec = proto.normalizer_spec
+    return spec.add_dummy_prefix and not spec.precompiled_charsmap and not crossing and not own
 
 
 class PieceIds:
@@ -128,7 +132,8 @@ def piece_encoder(model: bytes) -> tuple[Tokenizer, WordEncoder, Callable[[str],
         whole = not splits or "  " in text or MARKER in text or text[:1] == " " or text[-1:] == " "
         return [text] if whole else text.split(" ")
 
-    return tokenizer, WordEncoder(PieceIds(tokenizer, processor, splits), REMEMBERED), cut
+    # Whole texts seldom come again and are large, so they are not remembered.
+    return tokenizer, WordEncoder(PieceIds(tokenizer, processor, splits), REMEMBERED if splits else 0), cut
 
 
 def encode(texts: list[str], model: Broadcast) -> dict[str, object]:

@@ -1,7 +1,7 @@
 """Learned operators on held-out texts, and piece ids against the original library."""
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from sensorflow.llm.jobs import document_quality
 from sensorflow.llm.language import UNDETERMINED, identify_language, language_prototypes
@@ -84,3 +84,17 @@ def test_piece_ids_match_the_original_library(spark):
         assert r.parity and r.round_trip == ("▁" not in (r.text or "")) and r.n_tokens == len(r.ids)
     decoded = decode_pieces(rows.drop("text"), file, ["doc_id"]).collect()
     assert sorted((r.doc_id or 0, r.text) for r in decoded) == sorted((key or 0, (text or "").replace("▁", " ")) for key, text in texts)
+
+
+def test_piece_ids_of_a_model_that_turns_line_breaks_into_spaces(spark, tmp_path):
+    file = str(tmp_path / "unigram.model")
+    with open(file, "wb") as out:
+        SentencePieceTrainer.train(
+            sentence_iterator=iter([words(i, 30) for i in range(300)]), model_writer=out, vocab_size=200, model_type="unigram",
+            normalization_rule_name="nmt_nfkc", minloglevel=2,
+        )
+    texts = [(i, words(i, 5) + "\n" + words(i + 50, 5) + "\t" + words(i + 90, 5)) for i in range(20)]
+    processor = SentencePieceProcessor(model_file=file)
+    rows = encode_pieces(table(spark, texts), file, ["doc_id", "text"]).collect()
+    assert len(rows) == len(texts)
+    assert all(r.ids == processor.encode(r.text) and r.parity for r in rows)

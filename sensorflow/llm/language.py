@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.batches import map_texts, text_slices
 from sensorflow.llm.shingles import MULTIPLIER, mix
-from sensorflow.llm.tables import bounded_sample
+from sensorflow.llm.tables import sample_of_each
 
 DIMENSIONS = 1024
 GRAM = 3
@@ -101,13 +101,13 @@ def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def language_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 20_000, key: str = "doc_id") -> dict[str, np.ndarray]:
-    """The unit prototype of each language of `labelled`, from max_rows of its rows at most.
+    """The unit prototype of each language of `labelled`, from about max_rows of its rows at most.
 
-    Rows with a null language don't count. The rows are picked by the hash of `key`, so
-    each run takes the same ones. The driver gets one vector for each language.
+    Rows with a null language don't count. The rows are picked for each language apart, so a rare
+    one has its prototype too, and by the hash of `key`, so each run takes the same ones. The driver gets one vector for each language.
     """
     known = labelled.where(F.col(lang).isNotNull())
-    sample = bounded_sample(known, key, max_rows).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sample = sample_of_each(known, lang, key, max_rows).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     totals = sample.mapInArrow(bundle, "lang string, place int, total double").groupBy("lang", "place").agg(F.sum("total").alias("total"))
     table = totals.toPandas().pivot(index="lang", columns="place", values="total").sort_index()
     return dict(zip(table.index, unit(table.to_numpy(np.float64)), strict=True))

@@ -32,3 +32,10 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     share = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30))
     return df.where(share < int(rows / total * (1 << 30)))
+
+
+def sample_of_each(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """About `rows` rows at most of each value of `group`, picked as in bounded_sample; none of null."""
+    totals = df.groupBy(group).agg(F.count("*").alias("_total"))
+    share = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30))
+    return df.join(F.broadcast(totals), group).where(share < F.lit(float(rows << 30)) / F.col("_total")).drop("_total")

@@ -28,6 +28,12 @@ def test_languages_of_held_out_texts(spark):
     assert identify_language(table(spark, ODD), {}, ["doc_id"]).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_have_prototypes(spark):
+    rows = [(i, words(i, 10, LETTERS["aa"]), "aa") for i in range(2000)] + [(5000 + i, words(i, 10, LETTERS["bb"]), "bb") for i in range(3)]
+    prototypes = language_prototypes(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), max_rows=20)
+    assert sorted(prototypes) == ["aa", "bb"]
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark):
     # Made-up insults.
     insults = ["blorkhead", "snarfling"]

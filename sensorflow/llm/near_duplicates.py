@@ -19,15 +19,32 @@ from sensorflow.llm.tables import written
 # closer pair less often. 101 is the next prime.
 SLOTS = 101
 BAND_ROWS = 4
+MISSED = 2e-6
+# The most slots that a signature can have, also a prime.
+MOST_SLOTS = 127
 # Members of a bucket that one task compares with each other.
 BLOCK = 512
 
 KEYS = ["band", "bucket", "first", "second"]
 
 
-def sign(texts: list[str], words: int) -> dict[str, object]:
+def banding(percent: int) -> tuple[int, int]:
+    """The slots of a signature and of each band that miss a pair of `percent` % similarity as seldom as MISSED.
+
+    Longer bands keep more of the other pairs apart, but the less similar a pair is, the more
+    of them it takes.
+    """
+    if percent >= 80:
+        return SLOTS, BAND_ROWS
+    for slots, rows in ((SLOTS, 3), (SLOTS, 2), (SLOTS, 1), (MOST_SLOTS, 1)):
+        if (1 - (percent / 100) ** rows) ** (slots // rows) <= MISSED:
+            return slots, rows
+    raise ValueError(f"bands can't find near-duplicates of {percent} % similarity; 10 % is the least")
+
+
+def sign(texts: list[str], words: int, slots: int, rows: int) -> dict[str, object]:
     sets = [shingle_set(text, words) for text in texts]
-    bands = band_hashes(super_minhash(sets, SLOTS), BAND_ROWS)
+    bands = band_hashes(super_minhash(sets, slots), rows)
     return {
         "n_shingles": [len(s) for s in sets],
         "set_name": [digest(s) if len(s) else None for s in sets],
@@ -112,16 +129,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     Texts with the same set count as one from the start. The others meet in the buckets of
     their bands, where links are confirmed on the whole sets. A large bucket is dealt out in
-    blocks, each pair of which is a piece of work of its own.
+    blocks, each pair of which is a piece of work of its own. `percent` is 10 or more.
 
     Null, empty and blank texts have an empty set and are alone. Rows that repeat a key are
     copies of one document and get the same result. Rows without a key are alone, with a
     null component_id, and are kept. Other columns are ignored.
     """
+    slots, rows = banding(percent)
     source = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
     signed = written(
         map_texts(
-            source, partial(sign, words=words), {"n_shingles": "bigint", "set_name": "binary", "bands": "array<bigint>"}, ["_key"], "_text"
+            source, partial(sign, words=words, slots=slots, rows=rows),
+            {"n_shingles": "bigint", "set_name": "binary", "bands": "array<bigint>"}, ["_key"], "_text",
         ),
         "signatures",
     )

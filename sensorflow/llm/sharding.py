@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.tables import written
@@ -17,6 +17,8 @@ from sensorflow.llm.tables import written
 HASH_BITS = 62
 # Further bits looked at when a prefix is too large, and for the first histogram.
 MORE_BITS = 6
+# Shards' worth of equal rows that are numbered together.
+PART = 8
 
 
 def prefix(bits: Column | int) -> Column:
@@ -47,20 +49,30 @@ def prefix_sizes(rows: DataFrame, limit: int, first: int) -> DataFrame:
 
 
 def shard_directory(sizes: DataFrame, limit: int, first: int) -> DataFrame:
-    """The shards under each prefix of `first` bits: (_slot, shards as depth, slot and pages).
+    """The shards under each prefix of `first` bits: (_slot, shards as depth, slot and parts).
 
     A shard is the shortest prefix that fits the limit. All documents behind a prefix that
-    is over it have one hash; they take several pages.
+    is over it have one hash; they are numbered in `parts` parts, which is 0 for other shards.
     """
     steps = sizes.withColumn("at", F.explode(F.sequence(F.lit(0), "depth")))
     steps = steps.withColumn("node", F.expr("shiftright(slot, depth - at)"))
     fitting = steps.groupBy("at", "node").agg(F.sum("bytes").alias("total")).where(F.col("total") <= limit)
     fits = steps.join(fitting, ["at", "node"], "left").groupBy("depth", "slot", "bytes", "rows")
     shards = fits.agg(F.min(F.when(F.col("total").isNotNull(), F.col("at"))).alias("fit"))
-    pages = F.when(F.col("fit").isNull() & (F.col("rows") > 1), F.least("rows", F.ceil(2 * F.col("bytes") / limit))).otherwise(1)
+    parts = F.when(F.col("fit").isNull() & (F.col("rows") > 1), F.ceil(F.col("bytes") / (PART * limit))).otherwise(0)
     at = F.coalesce("fit", "depth").alias("depth")
-    named = shards.select(at, F.expr("shiftright(slot, depth - coalesce(fit, depth))").alias("slot"), pages.cast("bigint").alias("pages"), F.expr(f"shiftright(slot, depth - {first})").alias("_slot"))
-    return named.groupBy("_slot").agg(F.collect_set(F.struct("depth", "slot", "pages")).alias("_shards"))
+    named = shards.select(at, F.expr("shiftright(slot, depth - coalesce(fit, depth))").alias("slot"), parts.cast("bigint").alias("parts"), F.expr(f"shiftright(slot, depth - {first})").alias("_slot"))
+    return named.groupBy("_slot").agg(F.collect_set(F.struct("depth", "slot", "parts")).alias("_shards"))
+
+
+def paged(rows: DataFrame, limit: int) -> DataFrame:
+    """Rows of which many are equal, with _page: as many of the equal ones on each page as fit the limit."""
+    # Row ids are the same on each read, so a task that runs again gives the same pages.
+    parts = F.col("_own.parts")
+    dealt = rows.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.pmod(F.xxhash64("_row"), parts))
+    number = F.row_number().over(Window.partitionBy("_hash", "_bytes", "_part").orderBy("_row")) - 1
+    fitting = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.col("_bytes")))
+    return dealt.withColumn("_page", F.col("_part") + parts * F.floor(number / fitting))
 
 
 def assign_shards(docs: DataFrame, limit: int, keep: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -69,10 +81,9 @@ def assign_shards(docs: DataFrame, limit: int, keep: list[str], key: str = "doc_
     The texts of a shard have `limit` bytes together at most, unless it is a single longer one.
     The name of a shard is its hash prefix in binary; all documents are in the shard `all` if
     they fit. Null texts have no bytes. Rows that are equal in key and text have the same hash;
-    when they are too many for one shard, they are dealt at random over pages, which are about
-    half full.
+    when they are too many for one shard, they fill several pages, each a shard of its own.
     """
-    kept = [name for name in keep if name.lower() not in {"n_bytes", "shard", "_hash", "_bytes", "_slot", "_shards"}]
+    kept = [name for name in keep if name.lower() not in {"n_bytes", "shard", "_hash", "_bytes", "_slot", "_shards", "_own", "_row", "_part", "_page"}]
     size = F.coalesce(F.octet_length(docs[text]), F.lit(0)).cast("bigint")
     mixed = F.pmod(F.xxhash64(docs[key], docs[text]), F.lit(1 << HASH_BITS))
     rows = docs.select(*kept, mixed.alias("_hash"), size.alias("_bytes"))
@@ -80,11 +91,14 @@ def assign_shards(docs: DataFrame, limit: int, keep: list[str], key: str = "doc_
     total = narrow.agg(F.sum("_bytes")).first()[0] or 0
     first = min(HASH_BITS, (total // limit).bit_length() + MORE_BITS // 2)
     directory = written(shard_directory(prefix_sizes(narrow, limit, first), limit, first), "directory")
-    placed = rows.withColumn("_slot", prefix(first)).join(directory, "_slot")
     own = F.filter("_shards", lambda s: F.call_function("shiftright", F.col("_hash"), (F.lit(HASH_BITS) - s["depth"]).cast("int")) == s["slot"])[0]
-    page = F.when(own["pages"] > 1, F.concat(F.lit("-"), F.floor(F.rand(seed=5) * own["pages"]).cast("string"))).otherwise("")
-    bits = F.when(own["depth"] == 0, "all").otherwise(F.lpad(F.bin(own["slot"]), own["depth"], F.lit("0")))
-    return placed.select(*kept, F.col("_bytes").alias("n_bytes"), F.concat(bits, page).alias("shard"))
+    placed = rows.withColumn("_slot", prefix(first)).join(directory, "_slot").withColumn("_own", own)
+    bits = F.when(F.col("_own.depth") == 0, "all").otherwise(F.lpad(F.bin("_own.slot"), F.col("_own.depth"), F.lit("0")))
+    columns = [*kept, F.col("_bytes").alias("n_bytes")]
+    if directory.where(F.exists("_shards", lambda s: s["parts"] > 0)).isEmpty():
+        return placed.select(*columns, bits.alias("shard"))
+    pages = paged(placed.where("_own.parts > 0"), limit).select(*columns, F.concat_ws("-", bits, "_page").alias("shard"))
+    return placed.where("_own.parts = 0").select(*columns, bits.alias("shard")).union(pages)
 
 
 def write_shards(docs: DataFrame, limit: int, path: str, key: str = "doc_id", text: str = "text") -> None:

@@ -24,6 +24,9 @@ ARROW_TYPES = {
     "array<double>": pa.list_(pa.float64()),
     "array<string>": pa.list_(pa.string()),
     "array<struct<start:int,end:int>>": pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
+    "array<struct<start:bigint,length:bigint,period:bigint>>": pa.list_(
+        pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
+    ),
     "array<struct<item:string,start:int,length:int>>": pa.list_(
         pa.struct([("item", pa.string()), ("start", pa.int32()), ("length", pa.int32())])
     ),

@@ -1,8 +1,8 @@
 """Corpus jobs: each a function of (spark, tables_dir) that returns a DataFrame.
 
 tables_dir holds the tables as <name>.parquet: documents (doc_id, text, lang, source,
-n_chars), benchmark (item_id, text), labels (doc_id, quality, toxic) and embeddings (vec_id,
-embedding). Every job works on the whole text of every row.
+n_chars), benchmark (item_id, text), labels (doc_id, quality, toxic), embeddings (vec_id,
+embedding) and pages (page_id, url, html). Every job works on the whole text of every row.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.llm.contamination import benchmark_matches, hit_words, is_contaminated
 from sensorflow.llm.language import identify_language, language_prototypes
+from sensorflow.llm.main_text import main_text
 from sensorflow.llm.near_duplicates import near_duplicates
 from sensorflow.llm.pieces import encode_pieces
 from sensorflow.llm.quality import UNDECIDED, TooFewTexts, fit_quality, score_quality
@@ -130,3 +131,9 @@ def document_quality(spark: SparkSession, tables_dir: str, max_rows: int = 10_00
     except TooFewTexts:
         scored = docs.withColumn("score", F.lit(UNDECIDED))
     return scored.select("doc_id", (~learned).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in characters."""
+    found = main_text(table(spark, tables_dir, "pages"), ["page_id", "url"])
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -23,9 +23,13 @@ from sensorflow.operators.parse import parse_and_validate, parse_measurements as
 from sensorflow.operators.parse import validate_measurements as validate_op
 from sensorflow.operators.rebalance import rebalance, spread_if_narrow
 from sensorflow.plans import classify as classify_plan
+from sensorflow.plans import summaries
+from sensorflow.plans.comparison import compare_exports
 from sensorflow.plans.exports import publish, read_published, run_export_roundtrip
 from sensorflow.plans.job import JobSettings
 from sensorflow.plans.landing import run_landing_batch
+from sensorflow.plans.outages import sensor_outages as find_outages
+from sensorflow.plans.readings import ReadingStore, export_readings, store_readings, topic_readings
 from sensorflow.plans.topic import TOPIC_ID, preview, run_topic_batch, topic_output, topic_records
 from sensorflow.session import fresh_dir
 from sensorflow.sinks.files import batch_path, write_audit
@@ -33,6 +37,7 @@ from sensorflow.sources.exports import read_exports
 from sensorflow.sources.landing import read_landing_lines
 from sensorflow.sources.registry import check_registry, read_registry
 from sensorflow.sources.topic import read_topic, read_topic_stream
+from sensorflow.streaming.latest import LATEST_COLUMNS, start_latest_stream
 from sensorflow.streaming.runner import run_to_end
 from sensorflow.streaming.topic import start_replay, start_topic_stream
 
@@ -256,3 +261,60 @@ def outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print the ten emitted lines with the smallest (partition, offset), untruncated; return them."""
     return preview(classify_plan.results(_classified(spark, tables_dir), TOPIC_ID), 10)
+
+
+def _readings(spark: SparkSession, tables_dir: str, name: str) -> ReadingStore:
+    """All emitted readings of the topic, the landed files and the exports, stored in a new folder."""
+    store = store_readings(
+        read_topic(spark, table(tables_dir, "sensor_topic")),
+        read_landing_lines(spark, table(tables_dir, "landing_lines")),
+        read_exports(spark, table(tables_dir, "reading_exports")),
+        _registry(spark, tables_dir),
+        fresh_dir(spark, name),
+    )
+    LOG.info("readings stored in %s; those without a readable time are set aside", store.root)
+    return store
+
+
+def latest_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a table of every enabled sensor's latest temperature; return the table."""
+    root = fresh_dir(spark, "latest_temperature")
+    stream = read_topic_stream(spark, tables_dir, file_glob=TOPIC_FILE)
+    query, latest = start_latest_stream(stream, _registry(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", available_now=True)
+    run_to_end(query)
+    return latest.read(spark).select(*LATEST_COLUMNS)
+
+
+def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history of all sources with every reading once, and how often each source has it."""
+    return _readings(spark, tables_dir, "reading_history").history(spark)
+
+
+def hourly_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's readings per hour over all sources, every reading counted once."""
+    return summaries.hourly_temperature(_readings(spark, tables_dir, "hourly_temperature").history(spark))
+
+
+def temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one sketch per sensor and day; return quantiles of days and months made from the stored days."""
+    root = fresh_dir(spark, "temperature_quantiles")
+    days = summaries.daily_sketches(_readings(spark, tables_dir, "quantile_readings").history(spark))
+    days.write.parquet(root)
+    return summaries.temperature_quantiles(spark.read.schema(days.schema).parquet(root))
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of more than a day of the enabled sensors, and the sensors that never reported."""
+    registry = check_registry(_registry(spark, tables_dir))
+    now = read_topic(spark, table(tables_dir, "sensor_topic")).agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    records = topic_readings(_topic(spark, tables_dir), registry)
+    return find_outages(records, registry, now)
+
+
+def export_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exported reading beside the sensor's last topic reading at that time."""
+    registry = check_registry(_registry(spark, tables_dir))
+    exports = read_exports(spark, table(tables_dir, "reading_exports"))
+    exports = export_readings(spread_if_narrow(exports, spark.sparkContext.defaultParallelism), registry)
+    timed = F.col("measured_at").isNotNull()
+    return compare_exports(exports.where(timed), topic_readings(_topic(spark, tables_dir), registry).where(timed))

@@ -16,13 +16,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from sensorflow.llm.batches import map_texts
 from sensorflow.llm.tokens import WordEncoder, expand, flat
 
 MARKER = "▁"
-NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # Words that are joined into one text.
 JOINED = 500
@@ -50,7 +50,9 @@ def rebuild(model: bytes) -> Tokenizer:
     names = [p.piece for p in proto.pieces]
     unknown = next((i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN), 0)
     if trainer.model_type == UNIGRAM:
-        core = models.Unigram([(p.piece, p.score) for p in proto.pieces], unknown, trainer.byte_fallback)
+        # Control pieces and the unknown one never stand for text, so texts must not hold their names.
+        hidden = [f"\uffff{i}\uffff" if p.type in (UNKNOWN, CONTROL) else p.piece for i, p in enumerate(proto.pieces)]
+        core = models.Unigram([(name, p.score) for name, p in zip(hidden, proto.pieces, strict=True)], unknown, trainer.byte_fallback)
     elif trainer.model_type == BPE:
         scores = {p.piece: p.score for p in proto.pieces if p.type in (NORMAL, USER_DEFINED)}
         vocabulary = {name: i for i, name in enumerate(names)}
@@ -60,10 +62,13 @@ def rebuild(model: bytes) -> Tokenizer:
     tokenizer = Tokenizer(core)
     steps = [normalizers.Precompiled(spec.precompiled_charsmap)] if spec.precompiled_charsmap else []
     if spec.remove_extra_whitespaces:
-        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+        steps += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if spec.add_dummy_prefix:
         steps.append(normalizers.Prepend(" "))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
+    if trainer.model_type == UNIGRAM and trainer.byte_fallback:
+        # A byte piece's name in a text is cut, so that it isn't taken for the byte.
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "isolated")
     own = [AddedToken(p.piece, normalized=False) for p in proto.pieces if p.type == USER_DEFINED]
     if own:
         tokenizer.add_tokens(own)

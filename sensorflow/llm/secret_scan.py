@@ -39,7 +39,8 @@ RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     SecretRule("platform_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # Only a run's beginning can begin a match; otherwise each "eyJ" in a long run would search the rest of it.
+    SecretRule("signed_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 
 

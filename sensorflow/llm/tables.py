@@ -34,6 +34,19 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(share < int(rows / total * (1 << 30)))
 
 
+def bounded_bytes(df: DataFrame, text: str, most: int) -> DataFrame:
+    """df, or as many of its rows as hold about `most` bytes of text, picked by the text's hash.
+
+    A text longer than a tenth of `most` doesn't count if there is too much text.
+    """
+    size = F.octet_length(text)
+    if (df.agg(F.sum(size)).first()[0] or 0) <= most:
+        return df
+    short = df.where(size <= most // 10)
+    total = short.agg(F.sum(size)).first()[0] or 1
+    return short.where(F.pmod(F.xxhash64(F.lit("bytes"), text), F.lit(1 << 30)) < int(min(1.0, most / total) * (1 << 30)))
+
+
 def sample_of_each(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
     """About `rows` rows at most of each value of `group`, picked as in bounded_sample; none of null."""
     totals = df.groupBy(group).agg(F.count("*").alias("_total"))

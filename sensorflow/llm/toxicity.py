@@ -16,13 +16,15 @@ from sensorflow.llm.batches import map_texts
 from sensorflow.llm.chain_field import Packed, fit, marginals
 from sensorflow.llm.near_duplicates import BAND_ROWS, SLOTS
 from sensorflow.llm.shingles import band_hashes, shingle_set, super_minhash
-from sensorflow.llm.tables import bounded_sample
+from sensorflow.llm.tables import bounded_bytes, bounded_sample
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?\n]")
 # Words that are less likely to be toxic than this say nothing about their text.
 LEAST_CHANCE = 0.1
 # A sequence is a sentence; a longer run of words goes on in a new one.
 LONGEST = 200
+# Text of each kind that is gathered to learn from.
+SAMPLE_BYTES = 32 << 20
 REMEMBERED = 400_000
 
 
@@ -93,12 +95,15 @@ def unlike_texts(texts: list[str]) -> list[int]:
 
 
 def telling_features(texts: list[str], toxic: list[int]) -> set[str]:
-    """Features in a thirtieth of the toxic texts or more, and at least five times rarer in others."""
+    """Features in a thirtieth of the toxic texts or more, and at least five times rarer in others.
+
+    They must be in five toxic texts, or in a third of them if there are fewer than fifteen.
+    """
     held = (Counter(), Counter())
     for text, label in zip(texts, toxic, strict=True):
         held[label].update({f for word in set(TOKEN.findall(lower_in_place(text))) if word.isalpha() for f in word_features(word)})
     totals = [max(1, toxic.count(0)), max(1, toxic.count(1))]
-    return {f for f, n in held[1].items() if f != "*" and n >= max(5, totals[1] / 30) and n / totals[1] > 5 * (held[0][f] + 0.5) / totals[0]}
+    return {f for f, n in held[1].items() if f != "*" and n >= max(min(5, totals[1] / 3), totals[1] / 30) and n / totals[1] > 5 * (held[0][f] + 0.5) / totals[0]}
 
 
 def evidence(chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -132,9 +137,13 @@ def train(texts: list[str], toxic: list[int], rounds: int = 30) -> ToxicityModel
     places = unlike_texts(texts)
     texts, toxic = [texts[i] for i in places], [toxic[i] for i in places]
     telling = telling_features(texts, toxic)
+    if not telling:
+        # Nothing tells toxic texts from others, so each gets the share of toxic ones.
+        share = sum(toxic) / len(toxic)
+        return ToxicityModel({}, -10.0, np.zeros((2, 2)), (0.0, float(np.log(share / (1 - share)))))
     words, lengths, counts = sentences(texts)
     common = Counter(f for word in words for f in word_features(word))
-    names = {f: i for i, f in enumerate(sorted(f for f, n in common.items() if n >= 3 and f != "*"))}
+    names = {f: i for i, f in enumerate(sorted(f for f, n in common.items() if n >= min(3, sum(toxic)) and f != "*"))}
     kinds = {word: [len(names), *(names.get(f, -1) for f in word_features(word))] for word in set(words)}
     marked = {word: int(any(f in telling for f in word_features(word))) for word in kinds}
     features = np.array([kinds[word] for word in words], np.int64).reshape(len(words), -1)
@@ -171,13 +180,14 @@ def tag(texts: list[str], model: Broadcast) -> dict[str, object]:
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", max_rows: int = 1500) -> ToxicityModel:
     """A model from labelled documents: max_rows toxic ones and as many others at most.
 
-    Rows with a null label don't count. The rows are picked by the hash of `key`. The labels
+    Rows with a null label don't count. The rows are picked by the hash of `key`; of very long
+    texts fewer are taken, so that neither kind has more than about SAMPLE_BYTES. The labels
     are of whole documents; the words that tell toxic ones from others become tagged tokens.
     """
     texts, toxic = [], []
     for value in (0, 1):
         chosen = bounded_sample(labelled.where(F.col(label) == value), key, max_rows)
-        rows = chosen.select(F.coalesce(F.col(text), F.lit("")).alias("text")).orderBy(F.xxhash64("text")).toPandas()
+        rows = bounded_bytes(chosen.select(F.coalesce(F.col(text), F.lit("")).alias("text")), "text", SAMPLE_BYTES).orderBy(F.xxhash64("text")).toPandas()
         texts += rows.text.tolist()
         toxic += [value] * len(rows)
     return train(texts, toxic)

@@ -1,7 +1,7 @@
 """Learned operators on held-out texts, and piece ids against the original library."""
 
 import pytest
-from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from sensorflow.llm.jobs import document_quality
 from sensorflow.llm.language import UNDETERMINED, identify_language, language_prototypes
@@ -92,15 +92,47 @@ def test_piece_ids_match_the_original_library(spark):
     assert sorted((r.doc_id or 0, r.text) for r in decoded) == sorted((key or 0, (text or "").replace("▁", " ")) for key, text in texts)
 
 
-def test_piece_ids_of_a_model_that_turns_line_breaks_into_spaces(spark, tmp_path):
-    file = str(tmp_path / "unigram.model")
-    with open(file, "wb") as out:
-        SentencePieceTrainer.train(
-            sentence_iterator=iter([words(i, 30) for i in range(300)]), model_writer=out, vocab_size=200, model_type="unigram",
-            normalization_rule_name="nmt_nfkc", minloglevel=2,
-        )
-    texts = [(i, words(i, 5) + "\n" + words(i + 50, 5) + "\t" + words(i + 90, 5)) for i in range(20)]
-    processor = SentencePieceProcessor(model_file=file)
-    rows = encode_pieces(table(spark, texts), file, ["doc_id", "text"]).collect()
+def unigram_model(charsmap: bytes, byte_fallback: bool) -> bytes:
+    """A small model written by hand: letters, a few words, the control pieces and the bytes."""
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = 1, byte_fallback
+    proto.normalizer_spec.precompiled_charsmap = charsmap
+    special = [("<unk>", 2), ("<s>", 3), ("</s>", 3)] + [(f"<0x{i:02X}>", 6) for i in range(256) if byte_fallback]
+    for piece, kind in special:
+        proto.pieces.add(piece=piece, score=0.0, type=kind)
+    plain = [*"▁abcdefghiklmnoprstu<>/0x41", "▁a", "the", "▁the", "abc", "ing", "▁s", "er", "<s", "x4"]
+    for rank, piece in enumerate(dict.fromkeys(plain)):
+        proto.pieces.add(piece=piece, score=-4.0 - rank / 7 + 2 * len(piece), type=1)
+    return proto.SerializeToString()
+
+
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc"])
+def test_piece_ids_of_unigram_models(spark, tmp_path, rule, byte_fallback):
+    """Line breaks that become spaces, and texts with the names of control and byte pieces."""
+    normalizer = sentencepiece_model_pb2.ModelProto.FromString(SentencePieceNormalizer(rule_name=rule).serialized_model_proto())
+    file = tmp_path / "unigram.model"
+    file.write_bytes(unigram_model(normalizer.normalizer_spec.precompiled_charsmap, byte_fallback))
+    texts = [words(i, 5) + "\n" + words(i + 50, 5) + "\t" + words(i + 90, 5) for i in range(20)]
+    texts += ["<s>abc</s>", "the <0x41> <unk>", "\tabc", "  abc  the ", "é<0x41>é", "", "<s>"]
+    processor = SentencePieceProcessor(model_file=str(file))
+    rows = encode_pieces(table(spark, list(enumerate(texts))), str(file), ["doc_id", "text"]).collect()
     assert len(rows) == len(texts)
-    assert all(r.ids == processor.encode(r.text) and r.parity for r in rows)
+    assert [(r.text, r.ids) for r in rows if r.ids != processor.encode(r.text) or not r.parity] == []
+
+
+@pytest.mark.parametrize("toxic", [0, 1, 5])
+def test_toxicity_from_few_labels(spark, toxic):
+    """With few toxic texts to learn from, others with the same made-up insult still score higher."""
+    rows = [(i, words(i, 30) + (" you blorkhead." if i < toxic else "."), int(i < toxic)) for i in range(60)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    fresh = [(100 + i, words(100 + i, 30) + (" you blorkhead." if i % 2 else ".")) for i in range(20)]
+    scores = {r.doc_id: r.score for r in score_toxicity(table(spark, fresh), model, ["doc_id"]).collect()}
+    low, high = max(s for i, s in scores.items() if i % 2 == 0), min(s for i, s in scores.items() if i % 2)
+    assert (low < 0.5 and high < 0.5) if toxic == 0 else high > low
+
+
+def test_labels_that_no_word_explains(spark):
+    rows = [(i, "the same words here", int(i == 0)) for i in range(4)] + [(9, "", 1)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
+    assert {0 < r.score < 1 for r in score_toxicity(table(spark, ODD), model, ["doc_id"]).collect()} == {True}

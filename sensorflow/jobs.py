@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.text import LOG_PREFIX, RECEIVED_PREFIX, prefixed
 from sensorflow.operators import convert, custom
+from sensorflow.operators.decode import decode_payload as decode
 from sensorflow.operators import enrich as enrich_ops
 from sensorflow.operators.lookup import plan_lookup
 from sensorflow.operators.parse import parse_and_validate, parse_measurements as parse_op
@@ -25,19 +26,24 @@ from sensorflow.operators.rebalance import rebalance, spread_if_narrow
 from sensorflow.plans import classify as classify_plan
 from sensorflow.plans import summaries
 from sensorflow.plans.comparison import compare_exports
-from sensorflow.plans.exports import publish, read_published, run_export_roundtrip
+from sensorflow.plans.exports import messages, publish, read_published, run_export_roundtrip
 from sensorflow.plans.job import JobSettings
-from sensorflow.plans.landing import run_landing_batch
+from sensorflow.plans.drift import sensor_drift as find_drift
+from sensorflow.plans.landing import LANDING_ID, landing_records, run_landing_batch
+from sensorflow.plans.lateness import lateness_profile as profile_lateness
 from sensorflow.plans.outages import sensor_outages as find_outages
 from sensorflow.plans.readings import ReadingStore, export_readings, store_readings, topic_readings
 from sensorflow.plans.topic import TOPIC_ID, preview, run_topic_batch, topic_output, topic_records
+from sensorflow.plans.unknown_ids import unknown_id_matches as match_unknown_ids
 from sensorflow.session import fresh_dir
 from sensorflow.sinks.files import batch_path, write_audit
 from sensorflow.sources.exports import read_exports
 from sensorflow.sources.landing import read_landing_lines
 from sensorflow.sources.registry import check_registry, read_registry
 from sensorflow.sources.topic import read_topic, read_topic_stream
+from sensorflow.streaming.gaps import start_gap_streams
 from sensorflow.streaming.latest import LATEST_COLUMNS, start_latest_stream
+from sensorflow.streaming.overheating import start_overheating_stream
 from sensorflow.streaming.runner import run_to_end
 from sensorflow.streaming.topic import start_replay, start_topic_stream
 
@@ -318,3 +324,45 @@ def export_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports = export_readings(spread_if_narrow(exports, spark.sparkContext.defaultParallelism), registry)
     timed = F.col("measured_at").isNotNull()
     return compare_exports(exports.where(timed), topic_readings(_topic(spark, tables_dir), registry).where(timed))
+
+
+def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far and when each sensor drifts from its usual temperature, up and down."""
+    return find_drift(_readings(spark, tables_dir, "sensor_drift").history(spark))
+
+
+def unknown_id_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unregistered id of the three sources, with the registered sensor that it stands for."""
+    registry = check_registry(_registry(spark, tables_dir))
+    plan = plan_lookup(registry)
+    lines = landing_records(read_landing_lines(spark, table(tables_dir, "landing_lines")))
+    exports = decode(messages(read_exports(spark, table(tables_dir, "reading_exports"))).select("reading_id", "value"))
+    sources = [(topic_records(_topic(spark, tables_dir)), TOPIC_ID), (lines, LANDING_ID), (exports, ["reading_id"])]
+    return match_unknown_ids([classify_plan.classify(records, registry, plan, ids) for records, ids in sources], registry)
+
+
+def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many topic readings are late by how many minutes, and how many a watermark would lose."""
+    readings = topic_readings(_topic(spark, tables_dir), check_registry(_registry(spark, tables_dir)), more=["topic"])
+    return profile_lateness(readings.where(F.col("measured_at").isNotNull()))
+
+
+def topic_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic and the landed lines; return the landed readings that fill gaps in the topic."""
+    root = fresh_dir(spark, "topic_gap_fill")
+    schema = read_landing_lines(spark, table(tables_dir, "landing_lines")).schema
+    lines = spark.readStream.schema(schema).option("pathGlobFilter", "landing_lines.parquet").parquet(tables_dir)
+    topic = read_topic_stream(spark, tables_dir, file_glob=TOPIC_FILE)
+    queries, tables = start_gap_streams(topic, lines, _registry(spark, tables_dir), f"{root}/tables", f"{root}/checkpoint", available_now=True)
+    for query in queries:
+        run_to_end(query)
+    return tables.read(spark)
+
+
+def overheating_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into a table of the times when sensors stayed too warm; return the table."""
+    root = fresh_dir(spark, "overheating_episodes")
+    stream = read_topic_stream(spark, tables_dir, file_glob=TOPIC_FILE)
+    query, warm = start_overheating_stream(stream, _registry(spark, tables_dir), f"{root}/table", f"{root}/checkpoint", available_now=True)
+    run_to_end(query)
+    return warm.read(spark)

@@ -28,15 +28,34 @@ class Keep:
     predicate: Callable[[DataFrame], Column]
 
 
+def calls_python(typed: DataFrame, stage: Change | Keep) -> bool:
+    """Whether a stage's Column calls a Python function."""
+    column = stage.predicate(typed) if isinstance(stage, Keep) else stage.build(typed)
+    pattern = typed.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern.PYTHON_UDF()
+    return typed.select(column)._jdf.queryExecution().analyzed().containsPattern(pattern)
+
+
 def run_stages(typed: DataFrame, stages: Sequence[Change | Keep]) -> DataFrame:
     """Run user stages, in order, on the records that the job is about to emit.
 
     A record has sensor_id, ts_raw, kelvin, sensor_name and enabled. What a stage drops gets
     the outcome ``dropped``; it is not written and not quarantined. Rejected records and
     those of disabled sensors pass unchanged.
+
+    Spark calls Python functions before it evaluates the condition around them. If a stage has
+    one, emitted records therefore take a branch of their own, which no other record enters;
+    the records are then parsed once for each branch.
     """
-    emitted = F.col("outcome") == F.lit(M.EMIT)
+    if any(calls_python(typed, stage) for stage in stages):
+        emitted = F.col("outcome") == F.lit(M.EMIT)
+        return _staged(typed.where(emitted), stages).union(typed.where(~emitted))
+    return _staged(typed, stages)
+
+
+def _staged(typed: DataFrame, stages: Sequence[Change | Keep]) -> DataFrame:
     for stage in stages:
+        # Also false for what an earlier stage has dropped.
+        emitted = F.col("outcome") == F.lit(M.EMIT)
         if isinstance(stage, Keep):
             kept = F.coalesce(stage.predicate(typed), F.lit(False))
             typed = typed.withColumn("outcome", F.when(emitted & ~kept, F.lit(M.DROPPED)).otherwise(F.col("outcome")))

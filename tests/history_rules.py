@@ -154,3 +154,84 @@ def comparison(tables: str) -> dict[int, tuple]:
             difference = None if celsius is None else str(r.celsius - celsius)
             found[r.row["reading_id"]] = (r.sensor_id, r.at, str(r.celsius), place[0], None if celsius is None else str(celsius), difference)
     return found
+
+
+def plain_id(text: str) -> str:
+    """An id without outer blanks, with slashes for dashes and no leading zeros in its parts."""
+    return "/".join(re.sub(r"\A0+(?=[0-9])", "", part) for part in rules.java_trim(text).replace("-", "/").split("/"))
+
+
+def unknown_ids(tables: str) -> dict[str, tuple[str | None, int]]:
+    registry = sensors(tables)
+    payloads = [rules.decode(r["value"]) for r in rows(tables, "sensor_topic")]
+    for row in rows(tables, "landing_lines"):
+        line = row["line"].removesuffix("\r")
+        payloads.append(line.removeprefix("\ufeff") if row["line_no"] == 1 else line)
+    judged = (rules.judge(p, registry) for p in payloads)
+    refused = Counter(r.sensor_id for r in judged if r.outcome == "unknown_sensor")
+    for row in rows(tables, "reading_exports"):
+        if None not in (row["sensor_id"], row["ts_raw"]) and rules.java_float(row["value_raw"]) is not None and row["sensor_id"] not in registry:
+            refused[row["sensor_id"]] += 1
+    alike = defaultdict(list)
+    for sensor in registry:
+        alike[plain_id(sensor)].append(sensor)
+    return {i: (alike[plain_id(i)][0] if len(alike[plain_id(i)]) == 1 else None, n) for i, n in refused.items()}
+
+
+def lateness(tables: str) -> dict[int, tuple[int, int]]:
+    found = {(r.row["topic"], r.row["partition"], r.row["offset"]): r for r in topic(tables) if r.at}
+    newest, minutes = None, Counter()
+    for r in sorted(found.values(), key=lambda r: (r.row["timestamp"], r.row["partition"], r.row["offset"])):
+        late = max(newest - r.at, dt.timedelta()) if newest else dt.timedelta()
+        newest = max(newest, r.at) if newest else r.at
+        minutes[late // dt.timedelta(minutes=1)] += 1
+    return {m: (n, sum(k for other, k in minutes.items() if other > m)) for m, n in minutes.items()}
+
+
+def gap_fills(tables: str) -> dict[tuple, dt.datetime]:
+    times = defaultdict(list)
+    for r in topic(tables):
+        if r.at:
+            times[r.sensor_id].append(r.at)
+    found: dict[tuple, dt.datetime] = {}
+    for r in landing(tables):
+        if r.at and not any(abs(r.at - at) <= dt.timedelta(hours=1) for at in times[r.sensor_id]):
+            found[r.key] = min(r.row["file_time"], found.get(r.key, r.row["file_time"]))
+    return found
+
+
+def episodes(tables: str) -> set[tuple]:
+    warmest: dict[str, dict[dt.datetime, float]] = defaultdict(dict)
+    for r in topic(tables):
+        if r.at and -50 <= r.celsius <= 60:
+            warmest[r.sensor_id][r.at] = max(float(r.celsius), warmest[r.sensor_id].get(r.at, -99))
+    found, registry = set(), sensors(tables)
+    for sensor, values in warmest.items():
+        run: list[dt.datetime] = []
+        for at in [*sorted(values), None]:
+            if run and (at is None or values[at] <= 24 or at - run[-1] > DAY):
+                if run[-1] - run[0] >= dt.timedelta(hours=1):
+                    found.add((sensor, registry[sensor][0], run[0], run[-1], len(run), max(values[t] for t in run)))
+                run = []
+            if at is not None and values[at] > 24:
+                run.append(at)
+    return found
+
+
+def drifts(readings: list[tuple[str, dt.datetime, float]], slack: float = 0.4) -> dict[tuple[str, str], tuple]:
+    usable = sorted(r for r in readings if -50 <= r[2] <= 60)
+    hours = defaultdict(list)
+    for sensor, at, celsius in usable:
+        hours[sensor, at.hour].append(celsius)
+    usual = {key: sum(values) / len(values) for key, values in hours.items()}
+    level: dict[tuple[str, str], tuple] = {}
+    best: dict[tuple[str, str], tuple] = {}
+    for sensor, at, celsius in usable:
+        for direction, sign in (("up", 1), ("down", -1)):
+            total, begin = level.get((sensor, direction), (0.0, None))
+            after = max(0.0, total + sign * (celsius - usual[sensor, at.hour]) - slack)
+            begin = at if total == 0 else begin
+            level[sensor, direction] = after, begin
+            if after > best.get((sensor, direction), (0.0,))[0]:
+                best[sensor, direction] = after, begin, at
+    return best

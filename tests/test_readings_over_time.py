@@ -14,6 +14,7 @@ from sensorflow.functions.clock import measured_at
 from sensorflow.plans.comparison import last_known
 from sensorflow.plans.outages import sensor_outages
 from sensorflow.plans.readings import store_readings
+from sensorflow.plans.unknown_ids import plain_id
 from sensorflow.plans.summaries import daily_sketches, hourly_temperature, temperature_quantiles
 from sensorflow.sources.registry import read_registry
 from tests import history_rules as plain
@@ -148,3 +149,43 @@ def test_quantiles_of_a_busy_sensor(spark):
     month = temperature_quantiles(days).where("period = 'month'").collect()
     assert len(month) == 1 and month[0].readings == 60_000 and days.count() == 28
     check_quantiles(month[0], values)
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_unknown_ids(spark, data_root, name):
+    found = {r.unknown_id: (r.sensor_id, r.readings) for r in jobs.unknown_id_matches(spark, f"{data_root}/{name}").collect()}
+    assert found == plain.unknown_ids(f"{data_root}/{name}")
+
+
+def test_ids_written_alike(spark):
+    ids = ["007/0/00", " 1-2/3\t", "1/2/03", "0a/b", "", "-", "10/20", "\u00a01"]
+    found = spark.createDataFrame([(i,) for i in ids], "id string").select("id", plain_id(F.col("id"))).collect()
+    assert dict(map(tuple, found)) == {i: plain.plain_id(i) for i in ids}
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_lateness(spark, data_root, name):
+    found = {r.late_minutes: (r.readings, r.lost) for r in jobs.lateness_profile(spark, f"{data_root}/{name}").collect()}
+    assert found == plain.lateness(f"{data_root}/{name}")
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_gap_fills(spark, data_root, name):
+    found = jobs.topic_gap_fill(spark, f"{data_root}/{name}").collect()
+    got = {(r.sensor_id, r.measured_at, "nan" if np.isnan(r.celsius) else r.celsius): r.landed_at for r in found}
+    assert got == plain.gap_fills(f"{data_root}/{name}") and len(got) == len(found)
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_overheating(spark, data_root, name):
+    found = set(map(tuple, jobs.overheating_episodes(spark, f"{data_root}/{name}").collect()))
+    assert found == plain.episodes(f"{data_root}/{name}")
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_drift(spark, data_root, name):
+    found = {(r.sensor_id, r.direction): tuple(r)[2:] for r in jobs.sensor_drift(spark, f"{data_root}/{name}").collect()}
+    want = plain.drifts(plain.finite(f"{data_root}/{name}"))
+    assert found.keys() == want.keys()
+    for key, (drift, begin, until) in want.items():
+        assert found[key][0] == pytest.approx(drift, rel=1e-9, abs=1e-9) and found[key][1:] == (begin, until)

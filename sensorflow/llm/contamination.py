@@ -43,7 +43,7 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class BenchmarkWindows:
-    """The distinct windows of a benchmark, and where each of them begins.
+    """The distinct windows of a benchmark, where each is first found, and which items have it.
 
     An item shorter than a window is one window of its own length. Places count through
     the words of all items.
@@ -51,11 +51,12 @@ class BenchmarkWindows:
 
     words: np.ndarray  # a row of hashes for each distinct window, zero beyond its length
     lengths: np.ndarray
-    first_place: np.ndarray  # into places, for each window
-    place_count: np.ndarray
-    places: np.ndarray
+    place: np.ndarray  # where each window is first found
     item_starts: np.ndarray
-    item_ids: list[str]
+    item_ids: np.ndarray
+    first_item: np.ndarray  # into items, for each window
+    item_count: np.ndarray
+    items: np.ndarray
 
     @classmethod
     def of(cls, items: list[tuple[str, str]], window: int) -> BenchmarkWindows:
@@ -68,12 +69,13 @@ class BenchmarkWindows:
         column = np.arange(window)
         table = np.where(column < lengths[item][:, None], words[places[:, None] + column], 0)
         keyed = np.column_stack([lengths[item].astype(np.uint64), table])
-        distinct, which = np.unique(keyed, axis=0, return_inverse=True)
-        which = which.reshape(-1)
-        counts = np.bincount(which, minlength=len(distinct))
+        distinct, first, which = np.unique(keyed, axis=0, return_index=True, return_inverse=True)
+        # Each window with each of its items once, however often the item repeats it.
+        window_of, item_of = np.divmod(np.unique(which.reshape(-1) * len(items) + item), max(1, len(items)))
+        counts = np.bincount(window_of, minlength=len(distinct))
         return cls(
-            distinct[:, 1:], distinct[:, 0].astype(np.int64), np.cumsum(counts) - counts, counts,
-            places[np.argsort(which, kind="stable")], item_starts, [item for item, _ in items],
+            distinct[:, 1:], distinct[:, 0].astype(np.int64), places[first], item_starts,
+            np.array([item for item, _ in items], object), np.cumsum(counts) - counts, counts, item_of,
         )
 
 
@@ -115,24 +117,28 @@ def search(symbols: np.ndarray, order: np.ndarray, windows: np.ndarray, lengths:
     return low
 
 
-def shard_matches(hashes: list[np.ndarray], benchmark: BenchmarkWindows) -> list[list[dict]]:
-    """For each document of a shard its longest verbatim matches, by item and place."""
+def shard_matches(hashes: list[np.ndarray], benchmark: BenchmarkWindows) -> tuple[list[list[dict]], list[list[str]]]:
+    """For each document of a shard its longest verbatim matches, and the items that they are from.
+
+    A place is matched once, however many items have its words; the items are looked up once
+    for each window of a document.
+    """
     window = benchmark.words.shape[1]
     found: list[list[dict]] = [[] for _ in hashes]
+    sources: list[list[str]] = [[] for _ in hashes]
     end = np.zeros(1, np.uint64)  # parts the documents; no window holds it within its length
     names, symbols = np.unique(np.concatenate([part for h in hashes for part in (h, end)]), return_inverse=True)
     known = np.minimum(np.searchsorted(names, benchmark.words), len(names) - 1)
     inside = np.arange(window) < benchmark.lengths[:, None]
     possible = np.flatnonzero(((names[known] == benchmark.words) | ~inside).all(axis=1))
     if not len(possible):
-        return found
+        return found, sources
     order = suffix_array(symbols, window)
     wanted, lengths = known[possible], benchmark.lengths[possible]
     first = search(symbols, order, wanted, lengths, after=False)
     row, at = expand(first, search(symbols, order, wanted, lengths, after=True) - first)
     which, place = possible[row], order[at]
-    row, at = expand(benchmark.first_place[which], benchmark.place_count[which])
-    which, place, source = which[row], place[row], benchmark.places[at]
+    source = benchmark.place[which]
     # Matches that go on word by word in both texts lie on one diagonal.
     item = np.searchsorted(benchmark.item_starts, source, side="right") - 1
     by_run = np.lexsort((place, item, place - source))
@@ -146,12 +152,20 @@ def shard_matches(hashes: list[np.ndarray], benchmark: BenchmarkWindows) -> list
         doc = int(np.searchsorted(doc_starts, place[s], side="right")) - 1
         length = int(place[e] - place[s] + benchmark.lengths[which[e]])
         found[doc].append({"item": benchmark.item_ids[item[s]], "start": int(place[s] - doc_starts[doc]), "length": length})
-    return found
+    docs = np.searchsorted(doc_starts, place, side="right") - 1
+    docs, windows = np.divmod(np.unique(docs * len(benchmark.lengths) + which), len(benchmark.lengths))
+    edges = np.searchsorted(docs, np.arange(len(hashes) + 1))
+    for doc in np.unique(docs).tolist():
+        own = windows[edges[doc] : edges[doc + 1]]
+        items = np.unique(benchmark.items[expand(benchmark.first_item[own], benchmark.item_count[own])[1]])
+        sources[doc] = sorted(set(benchmark.item_ids[items].tolist()))
+    return found, sources
 
 
 def match(texts: list[str], benchmark: Broadcast) -> dict[str, object]:
     hashes = [word_hashes(t) for t in texts]
-    return {"n_words": [len(h) for h in hashes], "found": shard_matches(hashes, benchmark.value)}
+    found, items = shard_matches(hashes, benchmark.value)
+    return {"n_words": [len(h) for h in hashes], "found": found, "found_items": items}
 
 
 def hit_words(matches: Column) -> Column:
@@ -169,10 +183,10 @@ def hit_words(matches: Column) -> Column:
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = WINDOW, item_id: str = "item_id", text: str = "text"
 ) -> DataFrame:
-    """The columns `keep` of docs with n_words and matches, the benchmark passages in each text.
+    """The columns `keep` of docs with n_words, and matches and items, the benchmark passages in each text.
 
-    A match has the item, the first word's place in the document and the length in words.
-    It holds `window` words at least, or the whole of an item that has fewer. Null and blank
+    A match has an item that holds it, the first word's place in the document and the length in
+    words. items names all items with a match, in the order of strings. A match holds `window` words at least, or the whole of an item that has fewer. Null and blank
     texts, of documents or items, have no words and no matches. An item without an id goes
     by the empty one. Rows that repeat a document are judged alike.
 
@@ -182,15 +196,16 @@ def benchmark_matches(
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // BENCHMARK_BYTES + 1
-    names = {"_text", "n_words", "matches", "_found"}
+    names = {"_text", "n_words", "matches", "items", "found", "found_items"}
     kept = [name for name in keep if name.lower() not in names]
-    result = docs.select(*kept, F.col(text).alias("_text"), F.array().cast(MATCHES).alias("matches"))
+    result = docs.select(*kept, F.col(text).alias("_text"), F.array().cast(MATCHES).alias("matches"), F.array().cast("array<string>").alias("items"))
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         windows = BenchmarkWindows.of([tuple(row) for row in chosen.collect()], window)
         shared = docs.sparkSession.sparkContext.broadcast(windows)
-        result = map_texts(result, partial(match, benchmark=shared), {"n_words": "bigint", "found": MATCHES}, [*kept, "matches", "_text"][: None if part < parts - 1 else -1], "_text")
-        result = result.withColumn("matches", F.concat("matches", "found")).drop("found")
+        result = map_texts(result, partial(match, benchmark=shared), {"n_words": "bigint", "found": MATCHES, "found_items": "array<string>"}, [*kept, "matches", "items", "_text"][: None if part < parts - 1 else -1], "_text")
+        items = F.array_sort(F.array_union("items", "found_items"))
+        result = result.withColumns({"matches": F.concat("matches", "found"), "items": items}).drop("found", "found_items")
     return result
 
 

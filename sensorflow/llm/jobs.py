@@ -67,8 +67,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     docs, benchmark = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
-    found = benchmark_matches(docs, benchmark, ["doc_id"]).select("doc_id", "n_words", hit_words(F.col("matches")).alias("n_hit"), items.alias("items"))
+    found = benchmark_matches(docs, benchmark, ["doc_id"]).select("doc_id", "n_words", hit_words(F.col("matches")).alias("n_hit"), "items")
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),

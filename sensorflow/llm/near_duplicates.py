@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.llm.batches import map_texts
@@ -22,8 +22,9 @@ BAND_ROWS = 4
 MISSED = 2e-6
 # The most slots that a signature can have, also a prime.
 MOST_SLOTS = 127
-# Members of a bucket that one task compares with each other.
+# Members of a bucket that are compared with each other at once, and the shingles in their sets.
 BLOCK = 512
+BLOCK_SHINGLES = 4 << 20
 
 KEYS = ["band", "bucket", "first", "second"]
 
@@ -110,15 +111,58 @@ def links(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterat
     yield sets.stars()
 
 
-def blocks(buckets: DataFrame, members: DataFrame) -> DataFrame:
-    """Members of buckets under KEYS; a bucket of over BLOCK members becomes pairs of blocks."""
-    parts = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = members.join(buckets, ["band", "bucket"]).withColumn("parts", parts)
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return dealt.select(
-        "band", "bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "id", "block"
-    )
+def parts_of(members: Column, shingles: Column) -> Column:
+    """Blocks that hold so many members with so many shingles."""
+    return F.greatest(F.ceil(members / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def block_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), parts).cast("int")
+
+
+def leader_blocks(buckets: DataFrame, members: DataFrame) -> DataFrame:
+    """Blocks of the large buckets' members, each with its bucket's leader.
+
+    A member goes to one of its large buckets only. What is alike in a bucket thus becomes one
+    group before any two of its blocks are compared.
+    """
+    large = buckets.withColumn("parts", parts_of(F.col("members"), F.col("shingles"))).where("parts > 1")
+    choice = F.min(F.struct("leader", "bucket", "parts")).alias("chosen")
+    dealt = members.join(large, ["band", "bucket"]).groupBy("id").agg(choice).select("id", "chosen.*")
+    dealt = dealt.select("id", "leader", "bucket", block_of(F.col("parts")).alias("block"))
+    leaders = dealt.select(F.col("leader").alias("id"), "leader", "bucket", "block").distinct()
+    both = dealt.where("id != leader").union(leaders)
+    return both.select(F.lit(0).alias("band"), "bucket", F.col("block").alias("first"), F.col("block").alias("second"), "id", "block")
+
+
+def open_blocks(buckets: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks with the pairs of buckets that aren't in one group yet, under KEYS.
+
+    A bucket's main group is its leader's. Its blocks are compared with those of the other
+    members only, and a bucket that is one group is done.
+    """
+    roots = groups.withColumnRenamed("node", "id")
+    placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    led = buckets.join(roots.withColumnRenamed("id", "leader"), "leader", "left")
+    led = led.select("band", "bucket", F.coalesce("root", "leader").alias("main_root"))
+    placed = placed.join(led, ["band", "bucket"]).withColumn("main", F.col("root") == F.col("main_root"))
+    main = F.col("main").cast("bigint")
+    sizes = placed.groupBy("band", "bucket").agg(
+        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),
+        F.sum(main).alias("main_members"), F.sum(main * F.col("n_shingles")).alias("main_shingles"),
+    ).where("main_members < members")
+    main_parts = parts_of(F.col("main_members"), F.col("main_shingles"))
+    rest_parts = parts_of(F.col("members") - F.col("main_members"), F.col("shingles") - F.col("main_shingles"))
+    # A bucket that fits one block is compared as one.
+    small = parts_of(F.col("members"), F.col("shingles")) <= 1
+    sizes = sizes.select("band", "bucket", F.when(~small, main_parts).otherwise(0).alias("main_parts"), F.when(~small, rest_parts).otherwise(1).alias("rest_parts"))
+    dealt = placed.select("band", "bucket", "id", "main").join(sizes, ["band", "bucket"])
+    # The main group's blocks are numbered first.
+    apart = F.col("main") & (F.col("main_parts") > 0)
+    dealt = dealt.withColumn("block", F.when(apart, block_of(F.greatest("main_parts", F.lit(1)))).otherwise(F.col("main_parts") + block_of(F.col("rest_parts"))))
+    others = F.sequence(F.when(apart, F.col("main_parts")).otherwise(0), F.col("main_parts") + F.col("rest_parts") - 1)
+    dealt = dealt.withColumn("other", F.explode(others))
+    return dealt.select("band", "bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "id", "block")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -129,7 +173,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     Texts with the same set count as one from the start. The others meet in the buckets of
     their bands, where links are confirmed on the whole sets. A large bucket is dealt out in
-    blocks, each pair of which is a piece of work of its own. `percent` is 10 or more.
+    blocks. Its members first meet its least one, which makes one group of most of them; only
+    pairs of blocks that aren't in one group by then are compared. `percent` is 10 or more.
 
     Null, empty and blank texts have an empty set and are alone. Rows that repeat a key are
     copies of one document and get the same result. Rows without a key are alone, with a
@@ -147,17 +192,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     named = signed.where("_key is not null and set_name is not null")
     firsts = written(named.groupBy("set_name").agg(F.min("_key").alias("id")), "sets")
     signatures = named.join(firsts.select(F.col("id").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"])
-    members = signatures.select(F.col("_key").alias("id"), F.posexplode("bands").alias("band", "bucket"))
-    buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("members")).where("members > 1")
-    placed = written(blocks(buckets, members), "buckets")
-
-    wanted = placed.select("id").distinct()
-    texts = source.withColumnRenamed("_key", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    whole = texts.join(signatures.select(F.col("_key").alias("id"), "bands"), "id")
-    compared = placed.join(whole, "id").select(*KEYS, "id", "block", "bands", "_text")
-    compared = compared.repartition(*KEYS).sortWithinPartitions(*KEYS, "id")
-    found = compared.mapInArrow(partial(links, words=words, percent=percent), EDGE)
-    components = joined_stars(found)
+    members = signatures.select(F.col("_key").alias("id"), "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    sizes = [F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.min("id").alias("leader")]
+    buckets = written(members.groupBy("band", "bucket").agg(*sizes).where("members > 1"), "buckets")
+
+    def compared(placed: DataFrame) -> DataFrame:
+        placed = written(placed, "blocks")
+        wanted = placed.select("id").distinct()
+        texts = source.withColumnRenamed("_key", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])
+        whole = texts.join(signatures.select(F.col("_key").alias("id"), "bands"), "id")
+        rows = placed.join(whole, "id").select(*KEYS, "id", "block", "bands", "_text")
+        rows = rows.repartition(*KEYS).sortWithinPartitions(*KEYS, "id")
+        return rows.mapInArrow(partial(links, words=words, percent=percent), EDGE)
+
+    groups = joined_stars(compared(leader_blocks(buckets, members)))
+    components = joined_stars(groups.union(compared(open_blocks(buckets, members, groups))))
 
     grouped = firsts.join(components.withColumnRenamed("node", "id"), "id", "left")
     grouped = grouped.select("set_name", F.coalesce("root", "id").alias("component_id"))

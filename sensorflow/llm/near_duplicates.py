@@ -141,11 +141,13 @@ def open_blocks(buckets: DataFrame, members: DataFrame, groups: DataFrame) -> Da
     A bucket's main group is its leader's. Its blocks are compared with those of the other
     members only, and a bucket that is one group is done.
     """
-    roots = groups.withColumnRenamed("node", "id")
-    placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    led = buckets.join(roots.withColumnRenamed("id", "leader"), "leader", "left")
-    led = led.select("band", "bucket", F.coalesce("root", "leader").alias("main_root"))
-    placed = placed.join(led, ["band", "bucket"]).withColumn("main", F.col("root") == F.col("main_root"))
+    # A member's root is its group's, or itself.
+    alone = members.where("band = 0").select(F.col("id").alias("node"), F.col("id").alias("root"))
+    roots = alone.union(groups.select("node", "root")).groupBy("node").agg(F.min("root").alias("root"))
+    led = buckets.join(roots, F.col("leader") == F.col("node")).select("band", "bucket", F.col("root").alias("main_root"))
+    shared = members.join(led, ["band", "bucket"])
+    placed = shared.join(roots, F.col("id") == F.col("node")).withColumn("main", F.col("root") == F.col("main_root"))
+    placed = written(placed.select("band", "bucket", "id", "n_shingles", "main"), "members")
     main = F.col("main").cast("bigint")
     sizes = placed.groupBy("band", "bucket").agg(
         F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"),

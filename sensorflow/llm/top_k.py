@@ -17,6 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.llm.tables import written
+
 SCALE = 256
 BINS = 1024
 # Queries that are sent to the executors at once, and scores that a task holds at once.
@@ -143,7 +145,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
             while (known.high - known.low > 1).any():
                 known = narrowed(rows, known)
             shared = spark.sparkContext.broadcast(known)
-            results.append(rows.mapInArrow(partial(best_rows, queries=shared), "query_id bigint, vec_id bigint, score bigint"))
+            best = rows.mapInArrow(partial(best_rows, queries=shared), "query_id bigint, vec_id bigint, score bigint")
+            # Written block by block, so that the last plan only reads files, however many blocks there are.
+            results.append(written(best, "nearest"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = reduce(DataFrame.union, results).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

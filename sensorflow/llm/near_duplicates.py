@@ -121,14 +121,14 @@ def block_of(parts: Column) -> Column:
 
 
 def leader_blocks(buckets: DataFrame, members: DataFrame) -> DataFrame:
-    """Blocks of the large buckets' members, each with its bucket's leader.
+    """Blocks of the buckets' members, each with its bucket's leader.
 
-    A member goes to one of its large buckets only. What is alike in a bucket thus becomes one
-    group before any two of its blocks are compared.
+    A member goes to one of its buckets only. Most of what is alike thus becomes one group, for
+    one copy of each text, before all buckets are looked at.
     """
-    large = buckets.withColumn("parts", parts_of(F.col("members"), F.col("shingles"))).where("parts > 1")
+    sized = buckets.withColumn("parts", parts_of(F.col("members"), F.col("shingles")))
     choice = F.min(F.struct("leader", "bucket", "parts")).alias("chosen")
-    dealt = members.join(large, ["band", "bucket"]).groupBy("id").agg(choice).select("id", "chosen.*")
+    dealt = members.join(sized, ["band", "bucket"]).groupBy("id").agg(choice).select("id", "chosen.*")
     dealt = dealt.select("id", "leader", "bucket", block_of(F.col("parts")).alias("block"))
     leaders = dealt.select(F.col("leader").alias("id"), "leader", "bucket", "block").distinct()
     both = dealt.where("id != leader").union(leaders)
@@ -175,8 +175,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     Texts with the same set count as one from the start. The others meet in the buckets of
     their bands, where links are confirmed on the whole sets. A large bucket is dealt out in
-    blocks. Its members first meet its least one, which makes one group of most of them; only
-    pairs of blocks that aren't in one group by then are compared. `percent` is 10 or more.
+    blocks. Each text first meets the least one of one of its buckets, which makes one group of
+    most that are alike; only pairs of blocks that aren't in one group by then are compared.
+    `percent` is 10 or more.
 
     Null, empty and blank texts have an empty set and are alone. Rows that repeat a key are
     copies of one document and get the same result. Rows without a key are alone, with a

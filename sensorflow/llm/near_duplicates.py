@@ -199,17 +199,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     sizes = [F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.min("id").alias("leader")]
     buckets = written(members.groupBy("band", "bucket").agg(*sizes).where("members > 1"), "buckets")
 
+    # Every text that shares a bucket is in these blocks. The others take no further part.
+    led = written(leader_blocks(buckets, members), "blocks")
+    texts = source.withColumnRenamed("_key", "id").join(led.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = written(texts.join(signatures.select(F.col("_key").alias("id"), "bands"), "id"), "texts")
+
     def compared(placed: DataFrame) -> DataFrame:
-        placed = written(placed, "blocks")
-        wanted = placed.select("id").distinct()
-        texts = source.withColumnRenamed("_key", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-        whole = texts.join(signatures.select(F.col("_key").alias("id"), "bands"), "id")
-        rows = placed.join(whole, "id").select(*KEYS, "id", "block", "bands", "_text")
+        rows = placed.join(texts, "id").select(*KEYS, "id", "block", "bands", "_text")
         rows = rows.repartition(*KEYS).sortWithinPartitions(*KEYS, "id")
         return rows.mapInArrow(partial(links, words=words, percent=percent), EDGE)
 
-    groups = joined_stars(compared(leader_blocks(buckets, members)))
-    components = joined_stars(groups.union(compared(open_blocks(buckets, members, groups))))
+    groups = joined_stars(compared(led))
+    apart = written(open_blocks(buckets, members, groups), "blocks")
+    components = joined_stars(groups.union(compared(apart)))
 
     grouped = firsts.join(components.withColumnRenamed("node", "id"), "id", "left")
     grouped = grouped.select("set_name", F.coalesce("root", "id").alias("component_id"))

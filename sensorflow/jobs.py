@@ -33,7 +33,7 @@ from sensorflow.plans.landing import LANDING_ID, landing_records, run_landing_ba
 from sensorflow.plans.lateness import lateness_profile as profile_lateness
 from sensorflow.plans.outages import sensor_outages as find_outages
 from sensorflow.plans.readings import ReadingStore, export_readings, store_readings, topic_readings
-from sensorflow.plans.topic import TOPIC_ID, preview, run_topic_batch, topic_output, topic_records
+from sensorflow.plans.topic import TOPIC_ID, preview, producer_keys, run_topic_batch, topic_output, topic_records
 from sensorflow.plans.unknown_ids import unknown_id_matches as match_unknown_ids
 from sensorflow.session import fresh_dir
 from sensorflow.sinks.files import batch_path, write_audit
@@ -71,7 +71,7 @@ def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = check_registry(_registry(spark, tables_dir))
-    plan = plan_lookup(registry)
+    plan = plan_lookup(registry, key_counts_from=producer_keys(_topic(spark, tables_dir)))
     return classify_plan.classify(topic_records(_topic(spark, tables_dir)), registry, plan, TOPIC_ID)
 
 
@@ -334,7 +334,7 @@ def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unknown_id_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unregistered id of the three sources, with the registered sensor that it stands for."""
     registry = check_registry(_registry(spark, tables_dir))
-    plan = plan_lookup(registry)
+    plan = plan_lookup(registry, key_counts_from=producer_keys(_topic(spark, tables_dir)))
     lines = landing_records(read_landing_lines(spark, table(tables_dir, "landing_lines")))
     exports = decode(messages(read_exports(spark, table(tables_dir, "reading_exports"))).select("reading_id", "value"))
     sources = [(topic_records(_topic(spark, tables_dir)), TOPIC_ID), (lines, LANDING_ID), (exports, ["reading_id"])]

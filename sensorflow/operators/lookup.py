@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # Per-row overhead added to the measured column bytes when sizing a broadcast.
 ROW_OVERHEAD_BYTES = 32
+# In a micro-batch, a key with fewer rows than this among the counted ones fills no task.
+STREAM_HEAVY_ROWS = 200
 
 
 @dataclass(frozen=True)
@@ -71,16 +73,16 @@ def plan_lookup(
     return JoinPlan(broadcast=False, dim_bytes=size, hot_buckets=hot)
 
 
-def heavy_keys(facts: DataFrame, key: str, tasks: int) -> dict[str, int]:
+def heavy_keys(facts: DataFrame, key: str, tasks: int, least_rows: int = 1) -> dict[str, int]:
     """Keys holding more than one task's share of rows, with the buckets each needs.
 
-    A task's share is total_rows / tasks. At most ``tasks`` keys can exceed it, so
+    A task's share is total_rows / tasks, or ``least_rows`` if that is more. At most ``tasks`` keys can exceed it, so
     the result collected to the driver is bounded by the task count, not by the
     data.
     """
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = facts.count()
-    share = max(1, total // max(1, int(tasks)))
+    share = max(least_rows, total // max(1, int(tasks)))
     heavy = counts.where(F.col("n") > F.lit(share)).collect()
     return {r[key]: int(math.ceil(r["n"] / share)) for r in heavy}
 
@@ -109,6 +111,34 @@ def prepare_lookup(dim: DataFrame, key: str, plan: JoinPlan) -> JoinPlan:
     return replace(plan, prepared_dim=kept)
 
 
+class StreamLookup:
+    """The lookup of a stream, whose heavy keys show only batch by batch.
+
+    The dimension is kept salted for the keys that have been heavy. It is salted anew only
+    when a batch brings a heavy key that is new or has grown to twice its buckets.
+    """
+
+    def __init__(self, dim: DataFrame, key: str, plan: JoinPlan) -> None:
+        self.dim = dim
+        self.key = key
+        self.plan = prepare_lookup(dim, key, plan)
+
+    def for_batch(self, keys: DataFrame) -> JoinPlan:
+        """The plan for a batch, given its record keys or a sample of them; a broadcast needs none."""
+        if self.plan.broadcast:
+            return self.plan
+        tasks = int(self.dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        known = self.plan.hot_buckets or {}
+        hot = heavy_keys(keys, self.key, tasks, STREAM_HEAVY_ROWS)
+        if any(buckets >= 2 * known.get(k, 1) for k, buckets in hot.items()):
+            # Old keys go once there are many, so that their number stays bounded.
+            old = known if len(known) < tasks else {}
+            hot = {k: max(old.get(k, 1), hot.get(k, 1)) for k in {**old, **hot}}
+            self.plan.prepared_dim.unpersist()
+            self.plan = prepare_lookup(self.dim, self.key, replace(self.plan, hot_buckets=hot, prepared_dim=None))
+        return self.plan
+
+
 def _salt(seed_cols: list[str], buckets: Column) -> Column:
     """Deterministic bucket in [0, buckets) from record identity, stable across retries."""
     return F.pmod(F.xxhash64(*seed_cols), buckets.cast("long")).cast("int")

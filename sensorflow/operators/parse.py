@@ -63,6 +63,15 @@ def parse_measurements(records: DataFrame, payload_col: str = "payload") -> Data
     return computed_once(_staged(records, payload_col), records.columns, _fields())
 
 
+def sampled_ids(records: DataFrame, payload_col: str = "payload", share: float = 0.01) -> DataFrame:
+    """``sensor_id`` of about one record in a hundred.
+
+    Shows which sensors are heavy before a shuffled join. It only decides how records are
+    spread, never which ones are processed.
+    """
+    return parse_measurements(records.select(payload_col).sample(share, seed=1), payload_col).select("sensor_id")
+
+
 def validate_measurements(records: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``reject_reason``: the first structural or numeric reason, or NULL."""
     return computed_once(_staged(records, payload_col), records.columns, [_reason(payload_col)])

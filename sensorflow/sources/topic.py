@@ -33,6 +33,9 @@ TOPIC_SCHEMA = StructType(
 # Topic name used by the producers.
 DEFAULT_TOPIC = "json"
 
+# Kafka's number for the earliest offset of a partition.
+EARLIEST = -2
+
 # Record identity within a topic.
 RECORD_ID = ("partition", "offset")
 
@@ -68,6 +71,7 @@ def read_kafka(
     *,
     stream: bool = True,
     starting_offsets: str | Mapping[int, int] = "earliest",
+    partitions: int = 0,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
     include_headers: bool = False,
@@ -75,15 +79,16 @@ def read_kafka(
     """Subscribe to a Kafka topic (needs the spark-sql-kafka connector on the classpath).
 
     ``min_partitions`` splits large Kafka partitions into several Spark tasks without
-    a shuffle, which is how a hot partition is spread over the cluster. Per-partition
-    ``starting_offsets`` must name every partition of the topic; -2 means earliest.
+    a shuffle, which is how a hot partition is spread over the cluster. Kafka wants an offset
+    for every partition: with ``partitions``, the topic's number of them, those that
+    ``starting_offsets`` doesn't name start at the earliest one.
     """
     reader = spark.readStream if stream else spark.read
     reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", kafka_offsets_option(topic, starting_offsets))
+        .option("startingOffsets", kafka_offsets_option(topic, starting_offsets, partitions))
     )
     if max_offsets_per_trigger and stream:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
@@ -94,11 +99,15 @@ def read_kafka(
     return reader.load()
 
 
-def kafka_offsets_option(topic: str, starting_offsets: str | Mapping[int, int]) -> str:
-    """The ``startingOffsets`` option text: ``earliest``, ``latest`` or per-partition JSON."""
+def kafka_offsets_option(topic: str, starting_offsets: str | Mapping[int, int], partitions: int = 0) -> str:
+    """The ``startingOffsets`` option text: ``earliest``, ``latest`` or per-partition JSON.
+
+    Of the topic's first ``partitions`` partitions, those without an offset start at the earliest one.
+    """
     if isinstance(starting_offsets, str):
         return starting_offsets
-    return json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}})
+    starts = dict.fromkeys(range(partitions), EARLIEST) | {int(p): int(o) for p, o in starting_offsets.items()}
+    return json.dumps({topic: {str(p): starts[p] for p in sorted(starts)}})
 
 
 def from_offsets(

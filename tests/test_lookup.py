@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow import jobs
-from sensorflow.operators.lookup import heavy_keys, lookup_join, plan_lookup
+from sensorflow.operators.lookup import StreamLookup, heavy_keys, lookup_join, plan_lookup
 from sensorflow.plans.topic import run_topic_batch
 from sensorflow.sources.registry import read_registry
 from sensorflow.sources.topic import read_topic
@@ -133,3 +133,23 @@ def test_prepared_side_is_not_shuffled_again(spark, skewed):
     assert "SortMergeJoin" in final
     assert final.count("ENSURE_REQUIREMENTS") == 1
     assert "TableCacheQueryStage" in final
+
+
+def test_stream_splits_keys_once_they_are_heavy(spark, skewed):
+    """A key that sends a third of a batch is dealt over tasks, though nothing named it before."""
+    facts, dim = skewed
+    lookup = StreamLookup(dim, "sensor_id", plan_lookup(dim, broadcast_limit_bytes=0))
+    assert not lookup.for_batch(facts.where("sensor_id <> 'hot'")).hot_buckets
+    plan = lookup.for_batch(facts)
+    assert set(plan.hot_buckets) == {"hot"} and lookup.for_batch(facts) is plan
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_join(facts, dim, "sensor_id", plan, salt_by=["partition", "offset"])
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        rows = Counter(map(tuple, joined.select(sorted(joined.columns)).collect()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        plan.prepared_dim.unpersist()
+    assert sum(sizes) == 6000 and max(sizes) < 6000 / 3
+    plain = lookup_join(facts, dim, "sensor_id", plan_lookup(dim))
+    assert rows == Counter(map(tuple, plain.select(sorted(plain.columns)).collect()))

@@ -14,6 +14,7 @@ from sensorflow.llm.batches import map_texts
 from sensorflow.llm.components import EDGE, UnionFind, joined_stars
 from sensorflow.llm.shingles import band_hashes, digest, shingle_set, super_minhash
 from sensorflow.llm.tables import written
+from sensorflow.operators.lookup import lookup_join, plan_lookup
 
 # 25 bands of 4 slots miss a pair of similarity 0.8 about once in 500,000 times, and a
 # closer pair less often. 101 is the next prime.
@@ -26,6 +27,9 @@ MOST_SLOTS = 127
 BLOCK = 512
 BLOCK_SHINGLES = 4 << 20
 
+# Ids up to this size are sent to the texts; more of them are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
+
 KEYS = ["band", "bucket", "first", "second"]
 
 
@@ -201,7 +205,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     # Every text that shares a bucket is in these blocks. The others take no further part.
     led = written(leader_blocks(buckets, members), "blocks")
-    texts = source.withColumnRenamed("_key", "id").join(led.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    wanted = led.select("id").distinct()
+    plan = plan_lookup(wanted, BROADCAST_BYTES)
+    texts = lookup_join(source.withColumnRenamed("_key", "id"), wanted, "id", plan, how="left_semi").dropDuplicates(["id"])
     texts = written(texts.join(signatures.select(F.col("_key").alias("id"), "bands"), "id"), "texts")
 
     def compared(placed: DataFrame) -> DataFrame:

@@ -154,14 +154,14 @@ def train(texts: list[str], toxic: list[int], rounds: int = 30) -> ToxicityModel
     return ToxicityModel({f: w for f, i in names.items() if abs(w := float(weights[i])) > 1e-3}, float(weights[-1]), steps, line)
 
 
-SCORES: dict[int, WordScores] = {}
+# The scores of the model in use, which a worker keeps from one batch of texts to the next.
+SCORES: list[WordScores] = []
 
 
 def tag(texts: list[str], model: Broadcast) -> dict[str, object]:
-    scores = SCORES.get(id(model))
-    if scores is None or len(scores) > REMEMBERED:
-        SCORES.clear()
-        scores = SCORES[id(model)] = WordScores(model.value)
+    if not SCORES or SCORES[0].model is not model.value or len(SCORES[0]) > REMEMBERED:
+        SCORES[:] = [WordScores(model.value)]
+    scores = SCORES[0]
     words, lengths, counts = sentences(texts)
     own = np.fromiter(map(scores.__getitem__, words), np.float64, len(words))
     chance, _ = marginals(own, Packed.of(lengths), model.value.steps)

@@ -1,5 +1,8 @@
 """Learned operators on held-out texts, and piece ids against the original library."""
 
+from types import SimpleNamespace
+
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -8,7 +11,7 @@ from sensorflow.llm.language import UNDETERMINED, identify_language, language_pr
 from sensorflow.llm.pieces import decode_pieces, encode_pieces
 from sensorflow.llm.quality import fit_quality, score_quality
 from sensorflow.llm.token_files import default_tokenizer
-from sensorflow.llm.toxicity import fit_toxicity, score_toxicity
+from sensorflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, tag
 from tests.llm.samples import ODD, table, words
 
 # Three made-up languages that differ in how often they use letters.
@@ -132,6 +135,14 @@ def test_toxicity_from_few_labels(spark, toxic):
     assert (low < 0.5 and high < 0.5) if toxic == 0 else high > low
 
 
+def test_a_new_model_gets_its_own_word_scores():
+    """A worker's next model may come to lie where the last one was."""
+    shared = SimpleNamespace(value=ToxicityModel({}, -10.0, np.zeros((2, 2)), (1.0, -1.0)))
+    low = tag(["blorkhead"], shared)["score"][0]
+    shared.value = ToxicityModel({"blorkhead": 20.0}, -10.0, np.zeros((2, 2)), (1.0, -1.0))
+    assert tag(["blorkhead"], shared)["score"][0] > low
+
+
 def test_labels_that_no_word_explains(spark):
     rows = [(i, "the same words here", int(i == 0)) for i in range(4)] + [(9, "", 1)]
     model = fit_toxicity(spark.createDataFrame(rows, "doc_id bigint, text string, toxic int"))
